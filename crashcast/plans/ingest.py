@@ -393,3 +393,209 @@ def run_upsert_feed_crashes(spark: SparkSession, base: str) -> DataFrame:
 def run_upsert_feed_person(spark: SparkSession, base: str) -> DataFrame:
     """Person table with the latest feed versions merged in."""
     return run_upsert(spark, base, "person")
+
+
+# DuckDB SQL stating what the feed jobs return, over the ``feed_pages`` (and
+# warehouse) views.  The fragments below spell out the same rules as the Spark
+# code: strict typing of feed text, fetches identified by the UTC date of
+# ``fetched_at``, and the latest successful fetch of each day.
+
+_FEED_DATE_RE = (
+    r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})T([01]?[0-9]|2[0-3]):([0-5]?[0-9]):([0-5]?[0-9]|6[01])\.[0-9]{1,6}$"
+)
+_LONG_RE = r"^[+-]?[0-9]+$"
+_DECIMAL_RE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+
+
+def _typed_sql(name: str, data_type) -> str:
+    raw = f"(rec->>'{name}')"
+    kind = data_type.simpleString()
+    if kind == "bigint":
+        return f"CASE WHEN regexp_matches({raw}, '{_LONG_RE}') THEN TRY_CAST({raw} AS BIGINT) END"
+    if kind == "double":
+        return f"CASE WHEN regexp_matches({raw}, '{_DECIMAL_RE}') THEN TRY_CAST({raw} AS DOUBLE) END"
+    if kind == "date":
+        return (
+            f"CASE WHEN regexp_matches({raw}, '{_FEED_DATE_RE}') THEN CAST(try_strptime("
+            f"regexp_extract({raw}, '^[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}', 0), '%Y-%m-%d') AS DATE) END"
+        )
+    return raw
+
+
+def _records_sql(pages_sql: str) -> str:
+    return f"""
+SELECT dataset, request_day, page, fetched_at, CAST(ord - 1 AS INTEGER) AS record_no, rec
+FROM (SELECT p.dataset, p.request_day, p.page, p.fetched_at, unnest(p.arr) AS rec, generate_subscripts(p.arr, 1) AS ord
+      FROM (SELECT *, CASE WHEN json_type(TRY_CAST(body AS JSON)) = 'ARRAY'
+                           THEN CAST(TRY_CAST(body AS JSON) AS JSON[]) END AS arr
+            FROM ({pages_sql}) WHERE status = 200) p)"""
+
+
+def _conformed_sql(pages_sql: str, dataset: str) -> str:
+    schema = schemas.DATASET_SCHEMAS[dataset]
+    typed = ",\n       ".join(f"{_typed_sql(f.name, f.dataType)} AS {f.name}" for f in schema.fields)
+    fails = ", ".join(
+        f"CASE WHEN (rec->>'{f.name}') IS NOT NULL AND ({_typed_sql(f.name, f.dataType)}) IS NULL THEN '{f.name}' END"
+        for f in schema.fields
+    )
+    return f"""
+SELECT dataset, request_day, page, fetched_at, record_no, CAST(rec AS VARCHAR) AS record,
+       {typed},
+       list_filter([{fails}], lambda x: x IS NOT NULL) AS failed_columns
+FROM ({_records_sql(pages_sql)})"""
+
+
+def _window_sql(dataset: str | None, first: dt.date | None = None, last: dt.date | None = None) -> str:
+    cond = ["true"]
+    if dataset is not None:
+        cond.append(f"dataset = '{dataset}'")
+    if first is not None:
+        cond.append(f"request_day >= DATE '{first.isoformat()}'")
+    if last is not None:
+        cond.append(f"request_day <= DATE '{last.isoformat()}'")
+    return f"SELECT * FROM feed_pages WHERE {' AND '.join(cond)}"
+
+
+def _fetches_sql(pages_sql: str) -> str:
+    return f"""
+SELECT dataset, request_day, CAST(timezone('UTC', fetched_at) AS DATE) AS fetch_day,
+       bool_and(status = 200) AS ok, max(fetched_at) AS last_at,
+       arg_min(status, page) FILTER (WHERE status <> 200) AS failed_status
+FROM ({pages_sql}) GROUP BY 1, 2, 3"""
+
+
+def _chosen_pages_sql(pages_sql: str, fetched_by: dt.date | None = None) -> str:
+    by = "" if fetched_by is None else f" AND fetch_day <= DATE '{fetched_by.isoformat()}'"
+    return f"""
+SELECT DISTINCT p.* FROM ({pages_sql}) p
+JOIN (SELECT dataset, request_day, max(fetch_day) AS fetch_day FROM ({_fetches_sql(pages_sql)})
+      WHERE ok{by} GROUP BY 1, 2) c
+  ON p.dataset = c.dataset AND p.request_day = c.request_day
+ AND CAST(timezone('UTC', p.fetched_at) AS DATE) = c.fetch_day"""
+
+
+def accepted_sql(pages_sql: str, dataset: str) -> str:
+    """Accepted records of the given pages as target rows."""
+    cols = ", ".join(schemas.DATASET_SCHEMAS[dataset].names)
+    return f"SELECT {cols} FROM ({_conformed_sql(pages_sql, dataset)}) WHERE len(failed_columns) = 0"
+
+
+def latest_load_sql(dataset: str, first: dt.date, last: dt.date, fetched_by: dt.date | None = None) -> str:
+    """Accepted records of each day's latest successful fetch in the range."""
+    return accepted_sql(_chosen_pages_sql(_window_sql(dataset, first, last), fetched_by), dataset)
+
+
+# Records of the default feed window.
+FEED_RECORDS_SQL = (
+    "SELECT dataset, request_day, page, fetched_at, record_no, CAST(rec AS VARCHAR) AS record FROM ("
+    + _records_sql(_window_sql("crashes", FEED_FIRST_DAY, FEED_LAST_DAY))
+    + ")"
+)
+
+# Accepted collision records of the default window.
+CONFORM_FEED_RECORDS_SQL = accepted_sql(_window_sql("crashes", FEED_FIRST_DAY, FEED_LAST_DAY), "crashes")
+
+# Accepted person records of the default window.
+CONFORM_PERSON_RECORDS_SQL = accepted_sql(_window_sql("person", FEED_FIRST_DAY, FEED_LAST_DAY), "person")
+
+# Refused collision records of the default window with their failing columns.
+SPLIT_FEED_REJECTS_SQL = (
+    "SELECT dataset, request_day, page, fetched_at, record_no, record, failed_columns FROM ("
+    + _conformed_sql(_window_sql("crashes", FEED_FIRST_DAY, FEED_LAST_DAY), "crashes")
+    + ") WHERE len(failed_columns) > 0"
+)
+
+_PLAN_SQL = (
+    f"SELECT CAST(unnest(generate_series(DATE '{FEED_FIRST_DAY.isoformat()}', "
+    f"DATE '{FEED_LAST_DAY.isoformat()}', INTERVAL 1 DAY)) AS DATE) AS request_day"
+)
+
+# Per planned day of the default window: loaded, accepted and rejected counts, failing status.
+LOAD_REPORT_SQL = f"""
+WITH f AS ({_fetches_sql(_window_sql("crashes", FEED_FIRST_DAY, FEED_LAST_DAY))}),
+latest AS (SELECT request_day, arg_max(ok, fetch_day) AS latest_ok, arg_max(failed_status, fetch_day) AS latest_status,
+                  max(fetch_day) FILTER (WHERE ok) AS loaded_day FROM f GROUP BY 1),
+recs AS (SELECT request_day, count(*) FILTER (WHERE len(failed_columns) = 0) AS rows_valid,
+                count(*) FILTER (WHERE len(failed_columns) > 0) AS rows_rejected
+         FROM ({_conformed_sql(_chosen_pages_sql(_window_sql("crashes", FEED_FIRST_DAY, FEED_LAST_DAY)), "crashes")})
+         GROUP BY 1)
+SELECT p.request_day, l.loaded_day IS NOT NULL AS loaded, coalesce(r.rows_valid, 0) AS rows_valid,
+       coalesce(r.rows_rejected, 0) AS rows_rejected,
+       CASE WHEN l.loaded_day IS NOT NULL THEN NULL ELSE l.latest_status END AS http_status
+FROM ({_PLAN_SQL}) p LEFT JOIN latest l ON p.request_day = l.request_day LEFT JOIN recs r ON p.request_day = r.request_day
+"""
+
+# Days of the default window to fetch again.
+FETCH_FAILURES_SQL = f"""
+WITH f AS ({_fetches_sql(_window_sql(None, FEED_FIRST_DAY, FEED_LAST_DAY))}),
+latest AS (SELECT dataset, request_day, arg_max(ok, fetch_day) AS latest_ok,
+                  arg_max(failed_status, fetch_day) AS latest_status, max(last_at) AS last_at FROM f GROUP BY 1, 2),
+plan AS (SELECT d.dataset, p.request_day FROM ({_PLAN_SQL}) p, (VALUES ('crashes'), ('person')) d(dataset))
+SELECT plan.dataset, plan.request_day, l.last_at AS last_fetched_at, l.latest_status AS last_status
+FROM plan LEFT JOIN latest l ON plan.dataset = l.dataset AND plan.request_day = l.request_day
+WHERE l.latest_ok IS NULL OR NOT l.latest_ok
+"""
+
+# Records missing from a day's first successful fetch and delivered later.
+LATE_FEED_RECORDS_SQL = f"""
+WITH f AS ({_fetches_sql("SELECT * FROM feed_pages")}),
+good AS (SELECT p.*, CAST(timezone('UTC', p.fetched_at) AS DATE) AS fetch_day FROM feed_pages p
+         JOIN f ON p.dataset = f.dataset AND p.request_day = f.request_day
+          AND CAST(timezone('UTC', p.fetched_at) AS DATE) = f.fetch_day WHERE f.ok),
+first_ok AS (SELECT dataset, request_day, min(fetch_day) AS first_day FROM f WHERE ok GROUP BY 1, 2),
+recs AS (SELECT r.dataset, r.request_day, r.fetched_at,
+                CASE WHEN r.dataset = 'crashes' THEN r.rec->>'collision_id' ELSE r.rec->>'unique_id' END AS record_id,
+                CAST(timezone('UTC', r.fetched_at) AS DATE) AS fetch_day
+         FROM ({_records_sql("SELECT * FROM good")}) r)
+SELECT r.dataset, r.request_day, r.record_id, min(r.fetched_at) AS first_seen_at
+FROM recs r JOIN first_ok o ON r.dataset = o.dataset AND r.request_day = o.request_day
+WHERE r.record_id IS NOT NULL
+GROUP BY r.dataset, r.request_day, r.record_id, o.first_day HAVING NOT bool_or(r.fetch_day = o.first_day)
+"""
+
+# Collisions with two or more distinct accepted versions in the feed.
+REVISED_FEED_CRASHES_SQL = f"""
+WITH c AS (SELECT * FROM ({_conformed_sql(_window_sql("crashes"), "crashes")})
+           WHERE len(failed_columns) = 0 AND collision_id IS NOT NULL),
+v AS (SELECT {", ".join(schemas.CRASHES.names)}, min(fetched_at) AS f, max(fetched_at) AS l FROM c
+      GROUP BY {", ".join(schemas.CRASHES.names)})
+SELECT collision_id, count(*) AS versions, min(f) AS first_fetched_at, max(l) AS last_fetched_at
+FROM v GROUP BY collision_id HAVING count(*) >= 2
+"""
+
+
+def _upsert_sql(dataset: str) -> str:
+    schema = schemas.DATASET_SCHEMAS[dataset]
+    key = schemas.DATASET_KEYS[dataset]
+    cols = ", ".join(schema.names)
+    order = "fetched_at DESC" + (", number_of_persons_injured DESC NULLS LAST" if dataset == "crashes" else "")
+    order += ", " + ", ".join(f"{c} DESC NULLS LAST" for c in schema.names)
+    return f"""
+WITH c AS (SELECT * FROM ({_conformed_sql(_window_sql(dataset), dataset)})
+           WHERE len(failed_columns) = 0 AND {key} IS NOT NULL),
+v AS (SELECT {cols} FROM (SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY {order}) AS rn FROM c) WHERE rn = 1)
+SELECT {cols} FROM v
+UNION ALL
+SELECT DISTINCT {cols} FROM {dataset} t WHERE t.{key} IS NULL OR t.{key} NOT IN (SELECT {key} FROM v)
+"""
+
+
+# Collisions table with the latest feed version of each collision merged in.
+UPSERT_FEED_CRASHES_SQL = _upsert_sql("crashes")
+
+# Person table with the latest feed version of each person record merged in.
+UPSERT_FEED_PERSON_SQL = _upsert_sql("person")
+
+# The daily person load of the default day.
+INGEST_LAGGED_DAY_SQL = latest_load_sql(
+    "person",
+    INGEST_TODAY - dt.timedelta(days=INGEST_LAG_DAYS),
+    INGEST_TODAY - dt.timedelta(days=INGEST_LAG_DAYS),
+    fetched_by=INGEST_TODAY,
+)
+
+# Every accepted collision record of every status-200 page, as a stream delivers them.
+INGEST_FEED_STREAM_SQL = accepted_sql(_window_sql("crashes"), "crashes")
+
+# Every accepted person record of every status-200 page.
+INGEST_PERSON_STREAM_SQL = accepted_sql(_window_sql("person"), "person")

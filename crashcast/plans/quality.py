@@ -166,3 +166,16 @@ DEDUPE_CRASHES_SQL = "SELECT DISTINCT * FROM crashes"
 
 # Distinct person rows.
 DEDUPE_PERSON_SQL = "SELECT DISTINCT * FROM person"
+
+# Date asked for by each scoring request: trimmed text, year-month-day with dashes,
+# optionally followed by a time; NULL unless it names a real date.
+REQUEST_DATE_SQL = r"""
+CASE WHEN regexp_matches(trim(feature_1),
+       '^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})([T ]([01]?[0-9]|2[0-3]):[0-5]?[0-9](:[0-5]?[0-9](\.[0-9]+)?)?)?$')
+     THEN CAST(try_strptime(regexp_extract(trim(feature_1), '^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}', 0), '%Y-%m-%d') AS DATE)
+END"""
+
+# Requests whose date text cannot be read.
+UNREADABLE_SCORE_REQUESTS_SQL = (
+    "SELECT request_id, received_at, feature_1 FROM score_requests WHERE (" + REQUEST_DATE_SQL + ") IS NULL"
+)

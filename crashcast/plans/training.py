@@ -244,3 +244,14 @@ SELECT DISTINCT series, ds, false AS is_future FROM {_HIST}
 UNION ALL
 SELECT series, CAST(max(ds) + 1 AS DATE) AS ds, true AS is_future FROM {_HIST} GROUP BY series
 """
+
+
+def run_write_predictions(spark: SparkSession, base: str, predictions_base: str | None = None) -> DataFrame:
+    """Publishes the stored forecast runs, one folder per cutoff, and reads all folders back."""
+    target = predictions_base or fresh_path(spark, "published-predictions")
+    write_predictions(read_table(spark, base, "predictions"), target)
+    return read_predictions(spark, target)
+
+
+# Every stored forecast row, as read back from the published folders.
+WRITE_PREDICTIONS_SQL = "SELECT cutoff, ds, yhat, yhat_lower, yhat_upper FROM predictions"
