@@ -50,5 +50,13 @@ def fit_forecaster(series: DataFrame, keys: Sequence[str] = ("series",), cfg: Fo
         data = data.withColumn(CITYWIDE, F.lit(0))
         group = [CITYWIDE]
     key_schema = T.StructType([data.schema[k] for k in group])
-    fitted = data.groupBy(*group).applyInPandas(_fit_group(group, cfg), model_schema(key_schema))
+    # The solve is CPU-bound and the shuffled data is small, so adaptive
+    # execution would merge it into a few tasks; an explicit hash partitioning
+    # on the series key (reused by the grouping, no extra shuffle) keeps one
+    # task per core busy.
+    spark = series.sparkSession
+    slots = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    fitted = data.repartition(slots, *group).groupBy(*group).applyInPandas(
+        _fit_group(group, cfg), model_schema(key_schema)
+    )
     return fitted.drop(CITYWIDE) if not keys else fitted

@@ -136,7 +136,18 @@ def forecast(
     """Estimate and interval bounds (and optionally components) for each scored date."""
     keys = list(keys)
     extra = [c for c in dates.columns if c not in keys and c != "ds"]
-    joined = _scored(dates, models, keys)
+    return score_joined(_scored(dates, models, keys), keys, extra, cfg, with_components)
+
+
+def score_joined(
+    joined: DataFrame,
+    keys: Sequence[str],
+    extra: Sequence[str] = (),
+    cfg: ForecastConfig = DEFAULT,
+    with_components: bool = False,
+) -> DataFrame:
+    """Scores rows that already carry ``ds`` and their model's columns; NULL models give NULL scores."""
+    keys, extra = list(keys), list(extra)
     model = _model_cols()
     parts = components(F.col("ds"), model)
     yhat = parts["trend"] + parts["weekly"] + parts["yearly"]

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from crashcast.forecast.config import DEFAULT, ForecastConfig
 from crashcast.forecast.features import fit_plan, future_frame
 from crashcast.forecast.fit import fit_forecaster
-from crashcast.forecast.score import forecast, join_on_keys
+from crashcast.forecast.score import forecast, join_on_keys, score_joined
 from crashcast.functions.dates import as_date, check_range
 from crashcast.operators.aggregates import daily_series
 from crashcast.operators.filters import settled_cutoff, settled_history
@@ -110,11 +110,12 @@ def keyed_forecasts(
     """
     keys = list(keys)
     models = fit_forecaster(series, keys, cfg)
-    predicted = next_day_forecast(series, models, keys, periods, cfg)
-    status = models.select(*keys, "status", "n")
-    return join_on_keys(status, predicted, keys, "left").select(
-        *keys, "status", "n", "ds", "yhat", "yhat_lower", "yhat_upper"
-    )
+    dates = future_frame(series, periods, keys, include_history=False).drop("is_future")
+    # Every model row is kept (left join from the models), so each series is
+    # fitted once and series that cannot fit still report their status.
+    joined = join_on_keys(models, dates, keys, "left")
+    scored = score_joined(joined, keys, ["status", "n"], cfg)
+    return scored.select(*keys, "status", "n", "ds", "yhat", "yhat_lower", "yhat_upper")
 
 
 def in_sample_forecast(series: DataFrame, keys: Sequence[str] = ("series",), cfg: ForecastConfig = DEFAULT) -> DataFrame:
