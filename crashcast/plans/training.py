@@ -256,3 +256,54 @@ def run_write_predictions(spark: SparkSession, base: str, predictions_base: str
 
 # Every stored forecast row, as read back from the published folders.
 WRITE_PREDICTIONS_SQL = "SELECT cutoff, ds, yhat, yhat_lower, yhat_upper FROM predictions"
+
+
+def backtest_accuracy(
+    crashes: DataFrame,
+    first_cutoff: dt.date | str,
+    last_cutoff: dt.date | str,
+    horizon_days: int = 1,
+    cfg: ForecastConfig = DEFAULT,
+) -> DataFrame:
+    """Rolling-origin error of refitted forecasts against actual daily crash rows.
+
+    For every cutoff in the range the model is refitted on rows up to that
+    cutoff (all cutoffs in one keyed job) and forecasts the next
+    ``horizon_days`` days after the last observed day; each forecast day with
+    actual rows is scored.  One row per horizon step: the number of scored
+    forecasts, mean absolute error, mean error and interval coverage.
+    """
+    first, last = check_range(first_cutoff, last_cutoff)
+    daily = daily_series(crashes.where(F.col("crash_date").isNotNull()))
+    per_cutoff = daily.where(F.col("ds") <= F.lit(last)).select(
+        F.explode(F.sequence(F.greatest(F.col("ds"), F.lit(first)), F.lit(last))).alias("cutoff"), "ds", "y"
+    )
+    models = fit_forecaster(per_cutoff, ["cutoff"], cfg)
+    last_seen = per_cutoff.groupBy("cutoff").agg(F.max("ds").alias("_last"))
+    predicted = next_day_forecast(per_cutoff, models, ["cutoff"], horizon_days, cfg).join(last_seen, "cutoff")
+    scored = predicted.join(daily.withColumnRenamed("y", "actual"), "ds", "inner")
+    err = F.col("yhat") - F.col("actual")
+    inside = (F.col("yhat_lower") <= F.col("actual")) & (F.col("actual") <= F.col("yhat_upper"))
+    return scored.groupBy(F.datediff("ds", "_last").alias("horizon")).agg(
+        F.count(F.lit(1)).alias("forecasts"),
+        F.avg(F.abs(err)).alias("mae"),
+        F.avg(err).alias("bias"),
+        F.avg(inside.cast("double")).alias("coverage"),
+    )
+
+
+def run_zip_forecast(spark: SparkSession, base: str, today: dt.date | str = TRAINING_TODAY) -> DataFrame:
+    """Next-day forecast per zip code from settled daily crash rows: many small series in one job."""
+    crashes = settled_history(read_table(spark, base, "crashes"), today)
+    return keyed_forecasts(daily_series(crashes, ["zip_code"]), ["zip_code"])
+
+
+def run_backtest_accuracy(
+    spark: SparkSession,
+    base: str,
+    first_cutoff: dt.date | str = BACKFILL_FIRST_CUTOFF,
+    last_cutoff: dt.date | str = BACKFILL_LAST_CUTOFF,
+    horizon_days: int = 7,
+) -> DataFrame:
+    """Rolling-origin accuracy of the citywide forecast over the default cutoffs, one to seven days ahead."""
+    return backtest_accuracy(read_table(spark, base, "crashes"), first_cutoff, last_cutoff, horizon_days)
