@@ -169,6 +169,14 @@ def score_joined(
     return out.select(*cols)
 
 
+FORECAST_COLUMNS = ["ds", "yhat", "yhat_lower", "yhat_upper"]
+
+
+def forecast_columns(scored: DataFrame) -> DataFrame:
+    """Narrows a forecast to the published columns ``ds, yhat, yhat_lower, yhat_upper``."""
+    return scored.select(*FORECAST_COLUMNS)
+
+
 def prediction_interval(
     scored: DataFrame, models: DataFrame, keys: Sequence[str] = ("series",), cfg: ForecastConfig = DEFAULT
 ) -> DataFrame:

@@ -217,11 +217,12 @@ _E = f"DATE '{REPORT_END.isoformat()}'"
 
 # Day tiles of the default report day.
 DAY_SCORECARD_SQL = f"""
-SELECT c.crashes, CAST(round(p.yhat) AS BIGINT) AS yhat, CAST(round(c.crashes - p.yhat) AS BIGINT) AS delta
-FROM predictions p
-LEFT JOIN (SELECT crash_date, count(DISTINCT collision_id) AS crashes FROM crashes
-           WHERE crash_date = {_D} GROUP BY crash_date) c ON p.ds = c.crash_date
-WHERE p.ds = {_D}
+WITH day_rows AS (SELECT collision_id FROM crashes WHERE crash_date = {_D}),
+actual AS (SELECT CASE WHEN count(*) = 0 THEN NULL ELSE count(DISTINCT collision_id) END AS n FROM day_rows),
+forecasts AS (SELECT yhat FROM predictions WHERE ds = {_D})
+SELECT actual.n AS crashes, CAST(round(forecasts.yhat) AS BIGINT) AS yhat,
+       CAST(round(actual.n - forecasts.yhat) AS BIGINT) AS delta
+FROM forecasts CROSS JOIN actual
 """
 
 # Tiles of every prediction.
@@ -235,27 +236,29 @@ LEFT JOIN (SELECT crash_date, count(DISTINCT collision_id) AS crashes FROM crash
 
 # Daily people and collisions beside the forecast over the default range.
 ACTUAL_VS_FORECAST_SQL = f"""
-SELECT p1.crash_date, p1.people_involved, p1.crashes,
-       coalesce(CAST(round(p2.yhat) AS BIGINT), 0) AS yhat,
-       coalesce(p2.yhat_lower, 0.0) AS lower_bound, coalesce(p2.yhat_upper, 0.0) AS upper_bound
-FROM (SELECT crash_date, count(*) AS people_involved, count(DISTINCT collision_id) AS crashes
-      FROM person WHERE crash_date BETWEEN {_S} AND {_E} GROUP BY crash_date) p1
-LEFT JOIN predictions p2 ON p1.crash_date = p2.ds
-ORDER BY p1.crash_date
+WITH in_range AS (SELECT crash_date, collision_id FROM person WHERE crash_date >= {_S} AND crash_date <= {_E}),
+per_day AS (SELECT crash_date AS day, count(*) AS people, count(DISTINCT collision_id) AS collisions
+            FROM in_range GROUP BY crash_date)
+SELECT d.day AS crash_date, d.people AS people_involved, d.collisions AS crashes,
+       CASE WHEN f.yhat IS NULL THEN 0 ELSE CAST(round(f.yhat) AS BIGINT) END AS yhat,
+       CASE WHEN f.yhat_lower IS NULL THEN 0.0 ELSE f.yhat_lower END AS lower_bound,
+       CASE WHEN f.yhat_upper IS NULL THEN 0.0 ELSE f.yhat_upper END AS upper_bound
+FROM per_day d LEFT JOIN predictions f ON f.ds = d.day
+ORDER BY d.day
 """
 
 # Located collisions of the default report day.
 CRASH_POINTS_SQL = f"""
-SELECT c.collision_id, c.crash_time, c.latitude, c.longitude,
-       coalesce(p.people_involved, 0) AS people_involved,
-       c.number_of_persons_injured, c.number_of_persons_killed,
-       CASE WHEN number_of_persons_injured > 0 AND number_of_persons_killed = 0 THEN 'Injury'
-            WHEN number_of_persons_injured > 0 AND number_of_persons_killed > 0 THEN 'Injury+Death'
-            WHEN number_of_persons_injured = 0 AND number_of_persons_killed > 0 THEN 'Death'
+WITH located AS (SELECT * FROM crashes
+                 WHERE crash_date = {_D} AND latitude IS NOT NULL AND latitude <> 0),
+heads AS (SELECT collision_id AS id, count(*) AS n FROM person WHERE crash_date = {_D} GROUP BY collision_id)
+SELECT l.collision_id, l.crash_time, l.latitude, l.longitude, CASE WHEN h.n IS NULL THEN 0 ELSE h.n END AS people_involved,
+       l.number_of_persons_injured, l.number_of_persons_killed,
+       CASE WHEN l.number_of_persons_injured > 0 AND l.number_of_persons_killed = 0 THEN 'Injury'
+            WHEN l.number_of_persons_injured > 0 AND l.number_of_persons_killed > 0 THEN 'Injury+Death'
+            WHEN l.number_of_persons_injured = 0 AND l.number_of_persons_killed > 0 THEN 'Death'
             ELSE 'Unspecified' END AS person_injury
-FROM (SELECT * FROM crashes WHERE crash_date = {_D} AND latitude IS NOT NULL AND latitude <> 0) c
-LEFT JOIN (SELECT collision_id, count(*) AS people_involved FROM person
-           WHERE crash_date = {_D} GROUP BY collision_id) p ON c.collision_id = p.collision_id
+FROM located l LEFT JOIN heads h ON h.id = l.collision_id
 """
 
 # Head count of every collision row.

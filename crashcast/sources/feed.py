@@ -71,7 +71,6 @@ def day_fetch_summary(outcomes: DataFrame) -> DataFrame:
     return outcomes.groupBy("dataset", "request_day").agg(
         latest.alias("latest"),
         F.max(F.when(F.col("succeeded"), F.col("fetch_day"))).alias("loaded_fetch_day"),
-        F.min(F.when(F.col("succeeded"), F.col("fetch_day"))).alias("first_loaded_fetch_day"),
         F.max("last_fetched_at").alias("last_fetched_at"),
     )
 

@@ -1,4 +1,7 @@
-"""Hand-worked report cases over four days, D1 to D4."""
+"""Hand-worked report cases over four days, D1 to D4.
+
+The collisions, people and forecasts below are made up for the test.
+"""
 
 import datetime as dt
 
