@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from crashcast.forecast.config import DEFAULT, ForecastConfig
-from crashcast.forecast.solver import fit_arrays
+from crashcast.forecast.solver import fit_daily
 from crashcast.schemas import MODEL_FIELDS, model_schema
 from crashcast.session import ship_package
 
@@ -23,8 +23,14 @@ CITYWIDE = "_series"
 def _fit_group(keys: list[str], cfg: ForecastConfig):
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
         days = pd.to_datetime(pdf["ds"]).values.astype("datetime64[D]").astype(np.int64)
-        values = pdf["y"].astype(float).to_numpy()
-        row = fit_arrays(days, values, cfg)
+        row = fit_daily(
+            days,
+            pdf["c"].to_numpy(dtype=float),
+            pdf["s"].fillna(0.0).to_numpy(dtype=float),
+            pdf["q"].fillna(0.0).to_numpy(dtype=float),
+            pdf["a"].fillna(0.0).to_numpy(dtype=float),
+            cfg,
+        )
         if row["start"] is not None:
             row["start"] = EPOCH + dt.timedelta(days=int(row["start"]))
         out = {k: [pdf[k].iloc[0]] for k in keys}
@@ -44,11 +50,18 @@ def fit_forecaster(series: DataFrame, keys: Sequence[str] = ("series",), cfg: Fo
     """
     keys = list(keys)
     ship_package(series.sparkSession)
-    data = series.select(*keys, "ds", F.col("y").cast("double").alias("y"))
+    y = F.col("y").cast("double")
     group = keys
+    data = series
     if not keys:
         data = data.withColumn(CITYWIDE, F.lit(0))
         group = [CITYWIDE]
+    data = data.groupBy(*group, "ds").agg(
+        F.count(y).cast("double").alias("c"),
+        F.sum(y).alias("s"),
+        F.sum(y * y).alias("q"),
+        F.max(F.abs(y)).alias("a"),
+    )
     key_schema = T.StructType([data.schema[k] for k in group])
     # The solve is CPU-bound and the shuffled data is small, so adaptive
     # execution would merge it into a few tasks; an explicit hash partitioning

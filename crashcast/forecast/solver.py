@@ -118,44 +118,73 @@ def solve_l1_qp(
 
 
 def fit_arrays(day_number: np.ndarray, y: np.ndarray, cfg: ForecastConfig) -> dict:
-    """Fits one series given its day numbers (days since 1970-01-01) and values.
-
-    Returns the fields of a model row; a series with fewer than two distinct
-    days gets status ``too_short`` and no coefficients.
-    """
+    """Fits one series given raw rows: day numbers (days since 1970-01-01) and values (NaN = missing)."""
     keep = ~np.isnan(y)
-    day_number, y = day_number[keep].astype(np.int64), y[keep].astype(float)
-    order = np.argsort(day_number, kind="stable")
-    day_number, y = day_number[order], y[order]
-    n = int(len(y))
+    days, inverse = np.unique(day_number[keep].astype(np.int64), return_inverse=True)
+    values = y[keep].astype(float)
+    counts = np.bincount(inverse, minlength=len(days)).astype(float)
+    sums = np.bincount(inverse, weights=values, minlength=len(days))
+    sumsq = np.bincount(inverse, weights=values * values, minlength=len(days))
+    absmax = np.zeros(len(days))
+    np.maximum.at(absmax, inverse, np.abs(values))
+    return fit_daily(days, counts, sums, sumsq, absmax, cfg)
+
+
+def fit_daily(
+    days: np.ndarray,
+    counts: np.ndarray,
+    sums: np.ndarray,
+    sumsq: np.ndarray,
+    absmax: np.ndarray,
+    cfg: ForecastConfig,
+) -> dict:
+    """Fits one series from per-day sufficient statistics.
+
+    For each distinct day: the number of values, their sum, their sum of
+    squares and their largest absolute value.  Repeated rows of a day enter the
+    likelihood exactly as separate rows would (the residual sum of squares
+    decomposes over days), so the solve needs one row per day however many
+    rows the series holds.  Days with no values are ignored.  Returns the
+    fields of a model row; a series with fewer than two distinct days gets
+    status ``too_short`` and no coefficients.
+    """
+    keep = counts > 0
+    order = np.argsort(days[keep], kind="stable")
+    days = days[keep].astype(np.int64)[order]
+    counts, sums = counts[keep].astype(float)[order], sums[keep].astype(float)[order]
+    sumsq, absmax = sumsq[keep].astype(float)[order], absmax[keep].astype(float)[order]
+    n = int(counts.sum())
     row = {"n": n, "start": None, "span_days": None, "y_scale": None, "k": None, "m": None, "sigma": None,
            "changepoints": [], "delta": [], "weekly": [], "yearly": []}
-    if n == 0 or np.unique(day_number).size < 2:
+    if len(days) < 2:
         if n:
-            row.update(start=int(day_number[0]), span_days=int(day_number[-1] - day_number[0]))
+            row.update(start=int(days[0]), span_days=0)
         row["status"] = "too_short"
         return row
-    start = int(day_number[0])
-    span = int(day_number[-1] - start)
-    t = (day_number - start) / span
-    absmax = float(np.abs(y).max())
-    y_scale = absmax if absmax > 0 else 1.0
-    yy = y / y_scale
-
-    cps = t[changepoint_positions(n, cfg)]
-    gaps = np.diff(np.unique(day_number))
+    start = int(days[0])
+    span = int(days[-1] - start)
+    t = (days - start) / span
+    top = float(absmax.max())
+    y_scale = top if top > 0 else 1.0
+
+    # Changepoints sit at row positions of the history with repeated days
+    # expanded; a position maps to the day whose block of rows contains it.
+    ends = np.cumsum(counts)
+    positions = changepoint_positions(n, cfg)
+    cps = t[np.searchsorted(ends, np.asarray(positions, dtype=float), side="right")] if positions else np.zeros(0)
+    gaps = np.diff(days)
     weekly_on = cfg.weekly if cfg.weekly is not None else (
         span >= cfg.weekly_min_span_days and gaps.min() < cfg.weekly_max_gap_days
     )
     yearly_on = cfg.yearly if cfg.yearly is not None else span >= cfg.yearly_min_span_days
 
-    blocks = [t[:, None], np.ones((n, 1)), np.maximum(t[:, None] - cps[None, :], 0.0)]
+    blocks = [t[:, None], np.ones((len(days), 1)), np.maximum(t[:, None] - cps[None, :], 0.0)]
     n_w = 2 * cfg.weekly_order if weekly_on else 0
     n_y = 2 * cfg.yearly_order if yearly_on else 0
     if n_w:
-        blocks.append(fourier_features(day_number.astype(float), WEEK_DAYS, cfg.weekly_order))
+        blocks.append(fourier_features(days.astype(float), WEEK_DAYS, cfg.weekly_order))
     if n_y:
-        blocks.append(fourier_features(day_number.astype(float), YEAR_DAYS, cfg.yearly_order))
+        blocks.append(fourier_features(days.astype(float), YEAR_DAYS, cfg.yearly_order))
     x = np.hstack(blocks)
     p = x.shape[1]
     n_cp = len(cps)
@@ -171,9 +200,9 @@ def fit_arrays(day_number: np.ndarray, y: np.ndarray, cfg: ForecastConfig) -> di
         pen[2:2 + n_cp] = True
         lam0 = 1.0 / cfg.changepoint_prior_scale
 
-    gram = x.T @ x
-    xty = x.T @ yy
-    yty = float(yy @ yy)
+    gram = x.T @ (x * counts[:, None])
+    xty = x.T @ (sums / y_scale)
+    yty = float(sumsq.sum()) / (y_scale * y_scale)
     jitter = 1e-10 * max(1.0, float(np.trace(gram)) / p)
     sigma_prior = None if cfg.sigma_prior_scale is None else 1.0 / (2.0 * cfg.sigma_prior_scale**2)
 
@@ -187,7 +216,8 @@ def fit_arrays(day_number: np.ndarray, y: np.ndarray, cfg: ForecastConfig) -> di
             val += sigma_prior * s2
         return val
 
-    theta = np.linalg.lstsq(x, yy, rcond=None)[0]
+    root = np.sqrt(counts)
+    theta = np.linalg.lstsq(x * root[:, None], sums / y_scale / root, rcond=None)[0]
     s2 = max(rss_of(theta) / n, SIGMA_FLOOR**2)
     prev = math.inf
     for _ in range(500):

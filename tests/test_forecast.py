@@ -181,3 +181,26 @@ def test_changepoint_dates_match_solver_positions(spark):
     dates = [got[("a", j)] for j in range(1, len(positions) + 1)]
     assert dates == sorted(dates)
     assert max(dates) <= ordered[math.floor(0.8 * len(ordered)) - 1]
+
+
+def test_repeated_days_fit_as_separate_rows(spark):
+    rng = np.random.default_rng(11)
+    base = seasonal_values(120, 4)
+    rows = series_rows("r", base)
+    rows += [("r", START + dt.timedelta(days=i), int(base[i] + rng.integers(-20, 20))) for i in range(0, 120, 3)]
+    rows += [("r", START + dt.timedelta(days=5), None)]
+    df = spark.createDataFrame(rows, "series string, ds date, y long")
+    spark_fit = fit_forecaster(df.repartition(3), ["series"]).first()
+    days = np.array([(r[1] - EPOCH).days for r in rows])
+    values = np.array([np.nan if r[2] is None else float(r[2]) for r in rows])
+    local = fit_arrays(days, values, ForecastConfig())
+    assert spark_fit.n == local["n"] == 160
+    assert spark_fit.changepoints == pytest.approx(local["changepoints"])
+    assert spark_fit.delta == pytest.approx(local["delta"], abs=1e-9)
+    assert spark_fit.sigma == pytest.approx(local["sigma"], rel=1e-9)
+
+
+def test_fit_input_is_aggregated_before_python(spark):
+    df = spark.createDataFrame(series_rows("a", range(30)), "series string, ds date, y long")
+    text = fit_forecaster(df, ["series"])._jdf.queryExecution().executedPlan().toString()
+    assert text.index("FlatMapGroupsInPandas") < text.index("HashAggregate")
