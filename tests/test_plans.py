@@ -49,3 +49,20 @@ def test_scan_reads_only_needed_columns(spark, base):
 def test_distinct_count_has_no_row_expansion(spark, base):
     text = plan_text(daily.run_daily_people_and_crashes(spark, base))
     assert "Expand" not in text
+
+
+def test_reports_prune_day_partitions(spark, base, scratch):
+    from crashcast import schemas
+    from crashcast.plans.reports import REPORT_DAY, crash_points
+    from crashcast.sources.tables import read_table
+    from crashcast.sources.warehouse import read_warehouse, write_new_table
+
+    crashes_path, person_path = f"{scratch}/crashes", f"{scratch}/person"
+    recent = "crash_date >= DATE'2025-07-01' AND crash_date <= DATE'2025-07-31'"
+    write_new_table(read_table(spark, base, "crashes").where(recent), crashes_path)
+    write_new_table(read_table(spark, base, "person").where(recent), person_path)
+    df = crash_points(read_warehouse(spark, crashes_path, schemas.CRASHES), read_warehouse(spark, person_path, schemas.PERSON), REPORT_DAY)
+    text = plan_text(df)
+    partition_filters = [line for line in text.splitlines() if "PartitionFilters: [" in line]
+    assert len(partition_filters) == 2
+    assert all("crash_date" in line and REPORT_DAY.isoformat() in line for line in partition_filters)
