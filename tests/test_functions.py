@@ -117,3 +117,32 @@ def test_utc_day_ignores_session_zone(spark):
 def test_inverted_range_is_an_error():
     with pytest.raises(ValueError):
         check_range("2025-02-01", "2025-01-01")
+
+
+def test_day_conversions(spark):
+    from crashcast.functions import format_day, shift_days, to_day, to_midnight
+
+    df = spark.sql("SELECT DATE'2025-03-09' AS d, TIMESTAMP_NTZ'2025-03-09 17:45:00' AS ts")
+    row = df.select(
+        format_day("d").alias("text"),
+        shift_days("d", 1).alias("next"),
+        shift_days("d", -6).alias("lagged"),
+        shift_days("d", -61).alias("settled"),
+        to_day("ts").alias("day"),
+        to_midnight("d").alias("midnight"),
+    ).first()
+    assert row.text == "2025-03-09"
+    assert (row.next, row.lagged, row.settled) == (dt.date(2025, 3, 10), dt.date(2025, 3, 3), dt.date(2025, 1, 7))
+    assert row.day == dt.date(2025, 3, 9)
+    assert row.midnight == dt.datetime(2025, 3, 9, 0, 0)
+
+
+def test_series_size_and_order(spark):
+    from crashcast.operators.aggregates import series_size
+    from crashcast.operators.ranking import chronological
+
+    df = spark.createDataFrame([("b", dt.date(2025, 1, 2), 1), ("a", dt.date(2025, 1, 3), 2), ("a", dt.date(2025, 1, 1), 3)],
+                               "series string, ds date, y long")
+    assert sorted(tuple(r) for r in series_size(df, ["series"]).collect()) == [("a", 2), ("b", 1)]
+    assert [r.y for r in chronological(df, ["series"]).collect()] == [3, 2, 1]
+    assert [r.y for r in chronological(df).collect()] == [3, 1, 2]
