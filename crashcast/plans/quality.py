@@ -12,7 +12,7 @@ from crashcast.operators.quality import duplicate_forecast_days, reloaded_days,
 from crashcast.operators.ranking import earliest_rows, latest_rows
 from crashcast.session import fresh_path
 from crashcast.sources.tables import read_table
-from crashcast.sources.warehouse import read_warehouse, write_new_table
+from crashcast.sources.warehouse import overwrite_days, read_warehouse, write_new_table
 
 # Default number of days kept by the latest / earliest day views.
 EDGE_DAYS = 5
@@ -24,6 +24,26 @@ def dedupe_table(spark: SparkSession, table: DataFrame, schema, target: str) ->
     return read_warehouse(spark, target, schema)
 
 
+def dedupe_days_in_place(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Removes repeated rows from a day-partitioned table by rewriting only the affected days.
+
+    Days (including the NULL-date partition) that hold a row more than once are
+    found with one aggregation, their distinct rows are staged under the work
+    folder (so the table is never read and overwritten by the same job), and
+    those days alone are replaced with dynamic partition overwrite.  Other
+    days' files are not touched.  Returns the table read back.
+    """
+    table = read_warehouse(spark, path, schema)
+    copies = table.groupBy(*schema.names).agg(F.count(F.lit(1)).alias("_copies"))
+    affected = copies.where(F.col("_copies") > 1).select("crash_date").distinct()
+    repaired = table.join(affected, table["crash_date"].eqNullSafe(affected["crash_date"]), "left_semi").distinct()
+    staging = fresh_path(spark, "dedupe-staging")
+    repaired.write.mode("errorifexists").parquet(staging)
+    staged = spark.read.schema(schema).parquet(staging).select(*schema.names)
+    overwrite_days(staged, path)
+    return read_warehouse(spark, path, schema)
+
+
 def unreadable_requests(requests: DataFrame) -> DataFrame:
     """Scoring requests whose date text cannot be read."""
     return requests.where(request_date("feature_1").isNull()).select(*schemas.SCORE_REQUESTS.names)

@@ -52,3 +52,23 @@ def test_publishing_a_cutoff_again_replaces_its_folder(spark, scratch):
     assert got == [(C1, C1 + dt.timedelta(days=1), 20.5, 18.0, 23.0), (C2, C2 + dt.timedelta(days=1), 11.0, 9.0, 13.0)]
     assert sorted(d for d in os.listdir(base) if d.startswith("cutoff=")) == ["cutoff=2025-05-01", "cutoff=2025-05-02"]
     assert predictions_table(spark, base).count() == 2
+
+
+def test_dedupe_in_place_rewrites_only_repeated_days(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from crashcast.plans.quality import dedupe_days_in_place
+    from crashcast.sources.warehouse import write_new_table
+
+    d1, d2, d3 = dt.date(2025, 1, 1), dt.date(2025, 1, 2), dt.date(2025, 1, 3)
+    rows = [(1, d1), (1, d1), (2, d1), (3, d2), (4, None), (4, None), (5, d3)]
+    df = spark.createDataFrame(rows, "collision_id long, crash_date date").select(
+        *[F.col(f.name) if f.name in ("collision_id", "crash_date") else F.lit(None).cast(f.dataType).alias(f.name)
+          for f in schemas.CRASHES.fields]
+    )
+    path = os.path.join(scratch, "crashes")
+    write_new_table(df, path)
+    untouched = sorted(os.listdir(os.path.join(path, "crash_date=2025-01-02")))
+    out = dedupe_days_in_place(spark, path, schemas.CRASHES)
+    assert sorted((r.collision_id, r.crash_date) for r in out.collect()) == [(1, d1), (2, d1), (3, d2), (4, None), (5, d3)]
+    assert sorted(os.listdir(os.path.join(path, "crash_date=2025-01-02"))) == untouched
