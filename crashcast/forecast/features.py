@@ -111,7 +111,7 @@ def changepoint_dates(points: DataFrame, keys: Sequence[str] = ("series",), cfg:
     )
     # Positions grow by (H - 1) / S >= 1 per changepoint, so j lies within
     # [(lo - 0.5) * S / (H - 1), (hi + 0.5) * S / (H - 1)].
-    step = (F.col("H") - 1).cast("double") / F.col("S")
+    step = F.try_divide((F.col("H") - 1).cast("double"), F.col("S").cast("double"))
     j_lo = F.greatest(F.lit(1).cast("long"), F.ceil((F.col("lo") - 0.5) / step))
     j_hi = F.least(F.col("S"), F.floor((F.col("hi") + 0.5) / step))
     candidates = sized.where(j_lo <= j_hi).select(

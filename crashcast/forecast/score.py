@@ -23,8 +23,8 @@ MODEL_COLUMNS = ["start", "span_days", "y_scale", "k", "m", "sigma", "changepoin
 
 
 def scaled_time(ds: Column, start: Column, span_days: Column) -> Column:
-    """Days since the first history day as a share of the history's span."""
-    return F.datediff(ds, start).cast("double") / span_days.cast("double")
+    """Days since the first history day as a share of the history's span (NULL for a zero span)."""
+    return F.try_divide(F.datediff(ds, start).cast("double"), span_days.cast("double"))
 
 
 def trend(t: Column, k: Column, m: Column, changepoints: Column, delta: Column) -> Column:
@@ -73,10 +73,10 @@ def interval_half_width(ds: Column, model: dict[str, Column], cfg: ForecastConfi
     t = scaled_time(ds, model["start"], model["span_days"])
     h = F.greatest(t - F.lit(1.0), F.lit(0.0))
     n_cp = F.size(model["delta"]).cast("double")
-    lam = F.when(
-        n_cp > 0,
-        F.aggregate(model["delta"], F.lit(0.0), lambda acc, x: acc + F.abs(x)) / n_cp,
-    ).otherwise(F.lit(0.0))
+    lam = F.coalesce(
+        F.try_divide(F.aggregate(model["delta"], F.lit(0.0), lambda acc, x: acc + F.abs(x)), n_cp),
+        F.lit(0.0),
+    )
     var = model["sigma"] * model["sigma"] + F.lit(2.0 / 3.0) * n_cp * lam * lam * h * h * h
     return F.lit(cfg.z) * model["y_scale"] * F.sqrt(var)
 

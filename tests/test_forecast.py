@@ -204,3 +204,15 @@ def test_fit_input_is_aggregated_before_python(spark):
     df = spark.createDataFrame(series_rows("a", range(30)), "series string, ds date, y long")
     text = fit_forecaster(df, ["series"])._jdf.queryExecution().executedPlan().toString()
     assert text.index("FlatMapGroupsInPandas") < text.index("HashAggregate")
+
+
+def test_keyed_forecasts_keep_short_series(spark):
+    from crashcast.plans.training import keyed_forecasts
+
+    rows = series_rows("one", [5]) + series_rows("nulls", [None, None]) + series_rows("ok", range(30))
+    df = spark.createDataFrame(rows, "series string, ds date, y long")
+    got = {r.series: r for r in keyed_forecasts(df, ["series"]).collect()}
+    assert got["ok"].status == "ok" and got["ok"].ds == START + dt.timedelta(days=30)
+    assert got["ok"].yhat == pytest.approx(30.0, abs=0.5)
+    assert got["one"].status == "too_short" and got["one"].yhat is None
+    assert got["nulls"].status == "too_short" and got["nulls"].yhat is None
