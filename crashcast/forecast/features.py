@@ -34,36 +34,40 @@ def changepoint_count(n: Column, cfg: ForecastConfig = DEFAULT) -> Column:
 
 
 def _day_stats(points: DataFrame, keys: Sequence[str]) -> DataFrame:
-    per_day = (
-        history(points)
-        .groupBy(*keys, "ds")
-        .agg(F.count(F.lit(1)).alias("rows"), F.max(F.abs("y")).alias("absmax"))
+    """Per (series, day): value count, largest |y|, gap to the previous history day, rows before."""
+    per_day = points.groupBy(*keys, "ds").agg(
+        F.count("y").alias("rows"), F.max(F.abs("y")).alias("absmax")
     )
     w = Window.partitionBy(*keys).orderBy("ds")
-    return per_day.withColumn("gap", F.datediff("ds", F.lag("ds").over(w))).withColumn(
-        "before", F.coalesce(F.sum("rows").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    )
+    earlier = w.rowsBetween(Window.unboundedPreceding, -1)
+    previous_history_day = F.last(F.when(F.col("rows") > 0, F.col("ds")), ignorenulls=True).over(earlier)
+    return per_day.withColumn(
+        "gap", F.when(F.col("rows") > 0, F.datediff("ds", previous_history_day))
+    ).withColumn("before", F.coalesce(F.sum("rows").over(earlier), F.lit(0).cast("long")))
 
 
 def fit_plan(points: DataFrame, keys: Sequence[str] = ("series",), cfg: ForecastConfig = DEFAULT) -> DataFrame:
     """The settings a fit would use for each series.
 
-    ``n`` counts history rows (repeated days count separately), ``start`` and
-    ``span_days`` locate the history, ``y_scale`` is the largest absolute value
-    (1 when that is 0), and the seasonality flags follow the history's span and
-    spacing.  A series needs two distinct days to fit; one without history gets
-    zero counts and NULL settings.
+    ``n`` counts history rows (rows with a value; repeated days count
+    separately), ``start`` and ``span_days`` locate the history, ``y_scale`` is
+    the largest absolute value (1 when that is 0), and the seasonality flags
+    follow the history's span and spacing.  A series needs two distinct days
+    to fit; one without history gets zero counts and NULL settings.  One
+    aggregation by (series, day), one window and one aggregation by series.
     """
     keys = list(keys)
+    history_day = F.col("rows") > 0
+    first = F.min(F.when(history_day, F.col("ds")))
+    last = F.max(F.when(history_day, F.col("ds")))
     stats = _day_stats(points, keys).groupBy(*keys).agg(
         F.sum("rows").cast("long").alias("n"),
-        F.count(F.lit(1)).alias("distinct_days"),
-        F.min("ds").alias("start"),
-        F.datediff(F.max("ds"), F.min("ds")).alias("span_days"),
+        F.count(F.when(history_day, True)).alias("distinct_days"),
+        first.alias("start"),
+        F.datediff(last, first).alias("span_days"),
         F.max("absmax").cast("double").alias("_absmax"),
         F.min("gap").alias("_min_gap"),
     )
-    all_series = points.select(*keys).distinct()
     span = F.col("span_days")
     weekly = (
         F.lit(cfg.weekly)
@@ -71,16 +75,15 @@ def fit_plan(points: DataFrame, keys: Sequence[str] = ("series",), cfg: Forecast
         else (span >= cfg.weekly_min_span_days) & (F.col("_min_gap") < cfg.weekly_max_gap_days)
     )
     yearly = F.lit(cfg.yearly) if cfg.yearly is not None else span >= cfg.yearly_min_span_days
-    n = F.coalesce(F.col("n"), F.lit(0).cast("long"))
-    days = F.coalesce(F.col("distinct_days"), F.lit(0).cast("long"))
-    return all_series.join(stats, keys, "left").select(
+    days = F.col("distinct_days")
+    return stats.select(
         *keys,
-        n.alias("n"),
-        days.alias("distinct_days"),
+        "n",
+        "distinct_days",
         "start",
         "span_days",
         F.when(F.col("_absmax") == 0, F.lit(1.0)).otherwise(F.col("_absmax")).alias("y_scale"),
-        changepoint_count(n, cfg).alias("n_changepoints"),
+        changepoint_count(F.col("n"), cfg).alias("n_changepoints"),
         F.coalesce(weekly, F.lit(False)).alias("weekly_on"),
         F.coalesce(yearly, F.lit(False)).alias("yearly_on"),
         F.when(days >= 2, F.lit("ok")).otherwise(F.lit("too_short")).alias("status"),
@@ -97,13 +100,17 @@ def changepoint_dates(points: DataFrame, keys: Sequence[str] = ("series",), cfg:
     position can fall in its block, so no (day, changepoint) pairs are formed.
     """
     keys = list(keys)
-    days = _day_stats(points, keys)
-    totals = days.groupBy(*keys).agg(F.sum("rows").cast("long").alias("n"))
+    # The series total is a window over the same partitioning as the running
+    # count, so it needs no second aggregation and join.
+    days = (
+        _day_stats(points, keys)
+        .where(F.col("rows") > 0)
+        .withColumn("n", F.sum("rows").over(Window.partitionBy(*keys)))
+    )
     h = F.floor(F.col("n") * F.lit(cfg.changepoint_range)).cast("long")
     s = changepoint_count(F.col("n"), cfg).cast("long")
     sized = (
-        days.join(totals, keys, "inner")
-        .withColumn("H", h)
+        days.withColumn("H", h)
         .withColumn("S", s)
         .where(F.col("S") > 0)
         .withColumn("lo", F.col("before"))
