@@ -162,6 +162,36 @@ def forecast_accuracy(predictions: DataFrame, crashes: DataFrame) -> DataFrame:
     )
 
 
+# First day of the dashboard's series chart unless another is chosen.
+DASHBOARD_START = dt.date(2025, 1, 1)
+
+
+def dashboard(
+    crashes: DataFrame,
+    person: DataFrame,
+    predictions: DataFrame,
+    today: dt.date | str,
+    start: dt.date | str | None = None,
+    end: dt.date | str | None = None,
+) -> dict[str, DataFrame]:
+    """The three result sets of the dashboard page for a chosen range.
+
+    The range defaults to ``DASHBOARD_START`` through the last settled day
+    (``today`` minus 61 days, since later days are still filling in); a start
+    after the end is an error.  The tiles and the map show the range's last day.
+    """
+    from crashcast.operators.filters import settled_cutoff
+
+    last = as_date(end) if end is not None else settled_cutoff(today)
+    first = as_date(start) if start is not None else DASHBOARD_START
+    check_range(first, last)
+    return {
+        "scorecard": day_scorecard(crashes, predictions, last),
+        "series": actual_vs_forecast(person, predictions, first, last),
+        "map": crash_points(crashes, person, last),
+    }
+
+
 def run_day_scorecard(spark: SparkSession, base: str, day: dt.date | str = REPORT_DAY) -> DataFrame:
     """Day tiles from the stored crashes and predictions tables."""
     return day_scorecard(read_table(spark, base, "crashes"), read_table(spark, base, "predictions"), day)

@@ -113,3 +113,14 @@ def test_forecast_accuracy(crashes, predictions):
     assert row.mae == pytest.approx(3.0)
     assert row.bias == pytest.approx(-0.5)
     assert row.coverage == pytest.approx(0.0)
+
+
+def test_dashboard_defaults_to_the_settled_day(crashes, person, predictions):
+    from crashcast.plans.reports import dashboard
+
+    frames = dashboard(crashes, person, predictions, today=D2 + dt.timedelta(days=61), start=D1)
+    assert [tuple(r) for r in frames["scorecard"].collect()] == [(1, 4, -3)]
+    assert [r.crash_date for r in frames["series"].collect()] == [D1, D2]
+    assert [r.collision_id for r in frames["map"].collect()] == [8]
+    with pytest.raises(ValueError):
+        dashboard(crashes, person, predictions, today=D1, start=D4)
