@@ -35,11 +35,21 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str
     )
 
 
+def _has_context(spark: SparkSession) -> bool:
+    try:
+        spark.sparkContext
+    except Exception:
+        return False
+    return True
+
+
 def _configured_checkpoint_dir(spark: SparkSession) -> str | None:
-    current = spark.sparkContext._jsc.sc().getCheckpointDir()
-    if current.isDefined():
-        return current.get()
-    value = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    value = None
+    if _has_context(spark):
+        current = spark.sparkContext._jsc.sc().getCheckpointDir()
+        if current.isDefined():
+            return current.get()
+        value = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not value:
         value = spark.conf.get("spark.checkpoint.dir", None)
     return value or None
@@ -50,6 +60,8 @@ def work_root(spark: SparkSession) -> str:
     root = _configured_checkpoint_dir(spark)
     if root:
         return root.rstrip("/")
+    if not _has_context(spark):
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     master = spark.sparkContext.master
     if not master.startswith("local"):
         raise RuntimeError(
@@ -75,7 +87,8 @@ def ship_package(spark: SparkSession) -> None:
     The package is zipped on the driver and handed to ``addPyFile``, which
     serves it to every executor; only the per-series model solve needs it.
     """
-    app = spark.sparkContext.applicationId
+    connect = not _has_context(spark)
+    app = spark.conf.get("spark.app.id", "connect") if connect else spark.sparkContext.applicationId
     if app in _SHIPPED:
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
@@ -87,5 +100,8 @@ def ship_package(spark: SparkSession) -> None:
                 if name.endswith(".py"):
                     full = os.path.join(folder, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
-    spark.sparkContext.addPyFile(archive)
+    if connect:
+        spark.addArtifacts(archive, pyfile=True)
+    else:
+        spark.sparkContext.addPyFile(archive)
     _SHIPPED.add(app)
