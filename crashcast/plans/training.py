@@ -307,3 +307,22 @@ def run_backtest_accuracy(
 ) -> DataFrame:
     """Rolling-origin accuracy of the citywide forecast over the default cutoffs, one to seven days ahead."""
     return backtest_accuracy(read_table(spark, base, "crashes"), first_cutoff, last_cutoff, horizon_days)
+
+
+def score_with_stored_model(
+    spark: SparkSession,
+    requests: DataFrame,
+    model_base: str,
+    cutoff: dt.date | str,
+    series: str,
+    cfg: ForecastConfig = DEFAULT,
+) -> DataFrame:
+    """Scores date requests against the stored model of one series and cutoff.
+
+    The model row is loaded from the model store (one partition) and inlined
+    into the scoring expression, so the requests are scored by a projection.
+    """
+    from crashcast.forecast.score import score_requests, single_model
+
+    models = load_models(spark, model_base, cutoff).where(F.col("series") == F.lit(series))
+    return score_requests(requests, single_model(models), cfg)

@@ -216,3 +216,22 @@ def test_keyed_forecasts_keep_short_series(spark):
     assert got["ok"].yhat == pytest.approx(30.0, abs=0.5)
     assert got["one"].status == "too_short" and got["one"].yhat is None
     assert got["nulls"].status == "too_short" and got["nulls"].yhat is None
+
+
+def test_requests_scored_with_a_stored_model(spark, scratch):
+    from crashcast import schemas
+    from crashcast.forecast.score import forecast
+    from crashcast.plans.training import score_with_stored_model
+    from crashcast.sources.models import save_models
+
+    df = spark.createDataFrame(series_rows("a", seasonal_values(100, 3)) + series_rows("b", range(40)), "series string, ds date, y long")
+    models = fit_forecaster(df, ["series"])
+    save_models(models, f"{scratch}/models", "2025-01-31")
+    at = dt.datetime(2025, 2, 1, tzinfo=dt.timezone.utc)
+    asked = START + dt.timedelta(days=105)
+    requests = spark.createDataFrame([(1, at, f" {asked.isoformat()} "), (2, at, "later")], schemas.SCORE_REQUESTS)
+    got = {r.request_id: r for r in score_with_stored_model(spark, requests, f"{scratch}/models", "2025-01-31", "a").collect()}
+    want = forecast(models, spark.createDataFrame([("a", asked)], "series string, ds date"), ["series"]).first()
+    assert got[1].ds == asked and got[1].yhat == pytest.approx(want.yhat, rel=1e-12)
+    assert got[1].yhat_upper == pytest.approx(want.yhat_upper, rel=1e-12)
+    assert got[2].ds is None and got[2].yhat is None

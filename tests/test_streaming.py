@@ -79,3 +79,22 @@ def test_score_stream_writes_each_request_once(spark, scratch):
     assert sorted(out) == [1, 2, 3]
     assert out[2].ds is None and out[2].yhat is None
     assert out[1].yhat == pytest.approx(10.0 * (0.5 + 0.1))
+
+
+def test_daily_rows_stream_updates_old_days(spark, scratch):
+    from crashcast.streaming.daily_counts import stream_daily_crash_rows
+
+    os.makedirs(os.path.join(scratch, "landing"))
+    cols = [F.lit(None).cast(f.dataType).alias(f.name) for f in schemas.CRASHES.fields if f.name not in ("collision_id", "crash_date")]
+
+    def rows(data):
+        return spark.createDataFrame(data, "collision_id long, crash_date date").select(
+            "collision_id", "crash_date", *cols).select(*schemas.CRASHES.names)
+
+    run = lambda: sorted(tuple(r) for r in stream_daily_crash_rows(
+        spark, landed_stream(spark, f"{scratch}/landing", schemas.CRASHES), f"{scratch}/work").collect())
+    _land(rows([(1, D1), (1, D1), (2, D2)]), scratch, "a")
+    assert run() == [(D1, 2), (D2, 1)]
+    _land(rows([(3, D1), (4, None)]), scratch, "b")
+    assert run() == [(D1, 3), (D2, 1)]
+    assert run() == [(D1, 3), (D2, 1)]
