@@ -108,9 +108,11 @@ def _report(plan: DataFrame, outcomes: DataFrame, conformed: DataFrame) -> DataF
     )
 
 
-def _chosen_records(pages: DataFrame, dataset: str, fetched_by: dt.date | None = None) -> DataFrame:
+def _chosen_records(
+    pages: DataFrame, dataset: str, fetched_by: dt.date | None = None, outcomes: DataFrame | None = None
+) -> DataFrame:
     schema = schemas.DATASET_SCHEMAS[dataset]
-    return conform_records(explode_records(latest_successful_pages(pages, fetched_by)), schema)
+    return conform_records(explode_records(latest_successful_pages(pages, fetched_by, outcomes)), schema)
 
 
 def load_report(
@@ -123,7 +125,7 @@ def load_report(
     if fetched_by is not None:
         outcomes = outcomes.where(F.col("fetch_day") <= F.lit(fetched_by))
     plan = backfill_plan(pages.sparkSession, s, e)
-    return _report(plan, outcomes, _chosen_records(window, dataset, fetched_by))
+    return _report(plan, outcomes, _chosen_records(window, dataset, outcomes=outcomes))
 
 
 def _stage(spark: SparkSession, conformed: DataFrame, label: str) -> DataFrame:
@@ -171,7 +173,7 @@ def backfill(
     outcomes = fetch_outcomes(window)
     if fetched_by is not None:
         outcomes = outcomes.where(F.col("fetch_day") <= F.lit(fetched_by))
-    staged = _stage(spark, _chosen_records(window, dataset, fetched_by), f"{dataset}-feed-staging")
+    staged = _stage(spark, _chosen_records(window, dataset, outcomes=outcomes), f"{dataset}-feed-staging")
     valid = accepted(staged, schema)
     if mode == "replace":
         loaded = day_fetch_summary(outcomes).where(F.col("loaded_fetch_day").isNotNull())

@@ -75,13 +75,16 @@ def day_fetch_summary(outcomes: DataFrame) -> DataFrame:
     )
 
 
-def latest_successful_pages(pages: DataFrame, fetched_by: dt.date | None = None) -> DataFrame:
+def latest_successful_pages(
+    pages: DataFrame, fetched_by: dt.date | None = None, outcomes: DataFrame | None = None
+) -> DataFrame:
     """Distinct page rows of each day's latest successful fetch.
 
-    With ``fetched_by``, only fetches made on or before that date count.
+    With ``fetched_by``, only fetches made on or before that date count.  Pass
+    the already computed ``fetch_outcomes`` of the same pages to reuse them.
     """
     staged = with_fetch_day(pages)
-    outcomes = fetch_outcomes(pages)
+    outcomes = fetch_outcomes(pages) if outcomes is None else outcomes
     if fetched_by is not None:
         outcomes = outcomes.where(F.col("fetch_day") <= F.lit(fetched_by))
     chosen = (

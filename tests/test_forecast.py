@@ -235,3 +235,19 @@ def test_requests_scored_with_a_stored_model(spark, scratch):
     assert got[1].ds == asked and got[1].yhat == pytest.approx(want.yhat, rel=1e-12)
     assert got[1].yhat_upper == pytest.approx(want.yhat_upper, rel=1e-12)
     assert got[2].ds is None and got[2].yhat is None
+
+
+def test_interval_added_to_scored_rows_matches_one_pass(spark):
+    from crashcast.forecast.score import prediction_interval
+
+    df = spark.createDataFrame(series_rows("a", seasonal_values(90, 8)), "series string, ds date, y long")
+    models = fit_forecaster(df, ["series"])
+    dates = future_frame(df, 10, ["series"]).drop("is_future")
+    two_step = {r.ds: r for r in prediction_interval(predict(models, dates, ["series"]), models, ["series"]).collect()}
+    one_pass = {r.ds: r for r in forecast(models, dates, ["series"]).collect()}
+    assert set(two_step) == set(one_pass)
+    for ds, r in one_pass.items():
+        assert two_step[ds].yhat_lower == pytest.approx(r.yhat_lower, rel=1e-12)
+        assert two_step[ds].yhat_upper == pytest.approx(r.yhat_upper, rel=1e-12)
+    late = max(one_pass)
+    assert one_pass[late].yhat_upper - one_pass[late].yhat_lower >= one_pass[min(one_pass)].yhat_upper - one_pass[min(one_pass)].yhat_lower
