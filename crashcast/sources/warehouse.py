@@ -13,6 +13,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
+from pyspark.errors import AnalysisException
 
 PARTITION_COLUMN = "crash_date"
 
@@ -22,6 +23,16 @@ def read_warehouse(spark: SparkSession, path: str, schema: T.StructType) -> Data
     return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
+def read_or_empty(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """Reads a table that a stream may not have created yet; a missing folder reads as no rows."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" not in str(exc):
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def _balanced(df: DataFrame, partition_col: str) -> DataFrame:
     # REBALANCE lets adaptive execution split a day that holds a large share of
     # the rows into several files and merge small days, instead of one task per day.

@@ -53,10 +53,11 @@ def start_daily_count(
 
 def current_counts(spark: SparkSession, changelog: str, value: str) -> DataFrame:
     """The latest value of each day in a changelog."""
+    from crashcast.sources.warehouse import read_or_empty
+
     latest = F.max(F.struct(F.col(BATCH), F.col(value)))
     return (
-        spark.read.schema(f"ds DATE, {value} BIGINT, {BATCH} BIGINT")
-        .parquet(changelog)
+        read_or_empty(spark, changelog, f"ds DATE, {value} BIGINT, {BATCH} BIGINT")
         .groupBy("ds")
         .agg(latest.getField(value).alias(value))
     )

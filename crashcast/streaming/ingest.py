@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from crashcast import schemas
 from crashcast.operators.conform import accepted, conform_records, rejected
 from crashcast.sources.feed import explode_records
-from crashcast.sources.warehouse import read_warehouse
+from crashcast.sources.warehouse import read_or_empty
 
 
 def landed_stream(spark: SparkSession, landing: str, schema, pattern: str = "*.parquet", files_per_batch: int | None = None) -> DataFrame:
@@ -75,7 +75,8 @@ def ingest_feed_stream(
     """Processes every feed page landed so far and returns the target read back."""
     pages = landed_stream(spark, landing, schemas.FEED_PAGES, pattern)
     run_until_caught_up(start_feed_ingest(pages, dataset, target, quarantine, checkpoint))
-    return read_warehouse(spark, target, schemas.DATASET_SCHEMAS[dataset])
+    schema = schemas.DATASET_SCHEMAS[dataset]
+    return read_or_empty(spark, target, schema).select(*schema.names)
 
 
 def run_ingest_feed_stream(spark: SparkSession, base: str, dataset: str = "crashes", work: str | None = None) -> DataFrame:

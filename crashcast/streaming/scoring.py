@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crashcast.forecast.config import DEFAULT, ForecastConfig
 from crashcast.forecast.score import score_requests
+from crashcast.sources.warehouse import read_or_empty
 from crashcast.streaming.ingest import run_until_caught_up
 
 SCORED_SCHEMA = (
@@ -30,4 +31,4 @@ def stream_score_requests(
         .start()
     )
     run_until_caught_up([query])
-    return spark.read.schema(SCORED_SCHEMA).parquet(sink)
+    return read_or_empty(spark, sink, SCORED_SCHEMA)

@@ -98,3 +98,13 @@ def test_daily_rows_stream_updates_old_days(spark, scratch):
     _land(rows([(3, D1), (4, None)]), scratch, "b")
     assert run() == [(D1, 3), (D2, 1)]
     assert run() == [(D1, 3), (D2, 1)]
+
+
+def test_streams_with_nothing_landed_read_as_empty(spark, scratch):
+    from crashcast.streaming.daily_counts import stream_daily_crash_rows
+
+    os.makedirs(os.path.join(scratch, "landing"))
+    out = ingest_feed_stream(spark, f"{scratch}/landing", "crashes", f"{scratch}/t", f"{scratch}/q", f"{scratch}/ck")
+    assert out.count() == 0 and out.columns == schemas.CRASHES.names
+    counts = stream_daily_crash_rows(spark, landed_stream(spark, f"{scratch}/landing", schemas.CRASHES), f"{scratch}/w")
+    assert counts.count() == 0
