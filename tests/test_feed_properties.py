@@ -71,3 +71,41 @@ def test_load_report_and_failures(spark, spec):
     assert got == want_report
     failed = {r.request_day: r.last_status for r in fetch_failures(pages, DAYS[0], DAYS[-1]).collect() if r.dataset == "crashes"}
     assert failed == want_failures
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(page_strategy, max_size=8), st.lists(st.tuples(st.integers(100, 105), st.integers(0, 3)), max_size=6))
+def test_replace_backfill_matches_brute_force(spark, spec, prior):
+    import tempfile
+
+    from pyspark.sql import functions as F
+
+    from crashcast.plans.ingest import backfill
+    from crashcast.sources.warehouse import read_warehouse, write_new_table
+
+    rows = build(spec)
+    pages = spark.createDataFrame(rows, schemas.FEED_PAGES)
+    prior_rows = [(cid, dt.date(2025, 1, 1) + dt.timedelta(days=d)) for cid, d in prior]
+    target = tempfile.mkdtemp(prefix="crashcast-replace-") + "/crashes"
+    seed = spark.createDataFrame(prior_rows, "collision_id long, crash_date date").select(
+        *[F.col(f.name) if f.name in ("collision_id", "crash_date") else F.lit(None).cast(f.dataType).alias(f.name)
+          for f in schemas.CRASHES.fields]
+    )
+    write_new_table(seed, target)
+    for _ in range(2):
+        backfill(spark, pages, target, "crashes", DAYS[0], DAYS[-1], "replace")
+    got = sorted((r.collision_id, r.crash_date) for r in read_warehouse(spark, target, schemas.CRASHES).collect())
+
+    fetches = {}
+    for _, day, page, at, status, body in set(rows):
+        fetches.setdefault((day, at.date()), []).append((status, body))
+    want = []
+    loaded = set()
+    for day in DAYS:
+        ok = sorted(f for (d, f), pages_ in fetches.items() if d == day and all(s == 200 for s, _ in pages_))
+        if ok:
+            loaded.add(day)
+            for _, body in fetches[(day, ok[-1])]:
+                want += [(int(rec["collision_id"]), day) for rec in json.loads(body) if rec["collision_id"].isdigit()]
+    want += [r for r in prior_rows if r[1] not in loaded]
+    assert got == sorted(want)
