@@ -109,3 +109,38 @@ def test_replace_backfill_matches_brute_force(spark, spec, prior):
                 want += [(int(rec["collision_id"]), day) for rec in json.loads(body) if rec["collision_id"].isdigit()]
     want += [r for r in prior_rows if r[1] not in loaded]
     assert got == sorted(want)
+
+
+@settings(max_examples=8, deadline=None)
+@given(
+    st.lists(st.tuples(st.integers(0, 3), st.integers(1, 4), st.one_of(st.none(), st.integers(0, 3))), max_size=10),
+    st.lists(st.tuples(st.integers(1, 6), st.integers(0, 2)), max_size=8),
+)
+def test_merge_latest_matches_brute_force(spark, versions, table_rows):
+    from pyspark.sql import functions as F
+
+    from crashcast.plans.ingest import merge_latest
+
+    day = DAYS[0]
+    pages = []
+    for hour, cid, injured in versions:
+        rec = {"collision_id": str(cid), "crash_date": f"{day.isoformat()}T00:00:00.000"}
+        if injured is not None:
+            rec["number_of_persons_injured"] = str(injured)
+        at = dt.datetime(2025, 1, 8, hour, tzinfo=dt.timezone.utc)
+        pages.append(("crashes", day, hour, at, 200, json.dumps([rec])))
+    feed = spark.createDataFrame(pages, schemas.FEED_PAGES)
+    table = spark.createDataFrame([(c, DAYS[d]) for c, d in table_rows], "collision_id long, crash_date date").select(
+        *[F.col(f.name) if f.name in ("collision_id", "crash_date") else F.lit(None).cast(f.dataType).alias(f.name)
+          for f in schemas.CRASHES.fields]
+    )
+    got = sorted((r.collision_id, r.crash_date, r.number_of_persons_injured) for r in merge_latest(table, feed, "crashes").collect())
+
+    best = {}
+    for hour, cid, injured in versions:
+        key = (hour, -1 if injured is None else injured)
+        if cid not in best or key > best[cid][0]:
+            best[cid] = (key, injured)
+    want = [(cid, day, inj) for cid, (_, inj) in best.items()]
+    want += sorted({(c, DAYS[d], None) for c, d in table_rows if c not in best})
+    assert got == sorted(want, key=lambda r: (r[0], r[1]))
