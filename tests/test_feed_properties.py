@@ -144,3 +144,32 @@ def test_merge_latest_matches_brute_force(spark, versions, table_rows):
     want = [(cid, day, inj) for cid, (_, inj) in best.items()]
     want += sorted({(c, DAYS[d], None) for c, d in table_rows if c not in best})
     assert got == sorted(want, key=lambda r: (r[0], r[1]))
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(page_strategy, max_size=12))
+def test_late_records_match_brute_force(spark, spec):
+    from crashcast.plans.ingest import late_feed_records
+
+    rows = build(spec)
+    pages = spark.createDataFrame(rows, schemas.FEED_PAGES)
+    got = sorted((r.request_day, r.record_id, r.first_seen_at.timestamp()) for r in late_feed_records(pages).collect())
+
+    fetches = {}
+    for _, day, page, at, status, body in set(rows):
+        fetches.setdefault((day, at.date()), []).append((status, body, at))
+    want = []
+    for day in DAYS:
+        ok = sorted(f for (d, f), p in fetches.items() if d == day and all(s == 200 for s, _, _ in p))
+        if not ok:
+            continue
+        first = {rec["collision_id"] for _, body, _ in fetches[(day, ok[0])] for rec in json.loads(body)}
+        seen = {}
+        for f in ok[1:]:
+            for _, body, at in fetches[(day, f)]:
+                for rec in json.loads(body):
+                    rid = rec["collision_id"]
+                    if rid not in first:
+                        seen[rid] = min(seen.get(rid, at), at)
+        want += [(day, rid, at.timestamp()) for rid, at in seen.items()]
+    assert got == sorted(want)
