@@ -108,11 +108,10 @@ def _report(plan: DataFrame, outcomes: DataFrame, conformed: DataFrame) -> DataF
     )
 
 
-def _chosen_records(
-    pages: DataFrame, dataset: str, fetched_by: dt.date | None = None, outcomes: DataFrame | None = None
-) -> DataFrame:
+def _chosen_records(pages: DataFrame, dataset: str, outcomes: DataFrame) -> DataFrame:
+    """Conformed records of each day's latest successful fetch among ``outcomes``."""
     schema = schemas.DATASET_SCHEMAS[dataset]
-    return conform_records(explode_records(latest_successful_pages(pages, fetched_by, outcomes)), schema)
+    return conform_records(explode_records(latest_successful_pages(pages, outcomes=outcomes)), schema)
 
 
 def load_report(
@@ -125,7 +124,7 @@ def load_report(
     if fetched_by is not None:
         outcomes = outcomes.where(F.col("fetch_day") <= F.lit(fetched_by))
     plan = backfill_plan(pages.sparkSession, s, e)
-    return _report(plan, outcomes, _chosen_records(window, dataset, outcomes=outcomes))
+    return _report(plan, outcomes, _chosen_records(window, dataset, outcomes))
 
 
 def _stage(spark: SparkSession, conformed: DataFrame, label: str) -> DataFrame:
@@ -136,6 +135,12 @@ def _stage(spark: SparkSession, conformed: DataFrame, label: str) -> DataFrame:
 
 
 def _replace_days(spark: SparkSession, target: str, schema, valid: DataFrame, days: list[dt.date]) -> None:
+    """Replaces ``days`` of the table with the valid records.
+
+    Days that receive records are swapped by dynamic partition overwrite, days
+    whose successful fetch brought no records are cleared, and records dated
+    outside the replaced days are appended to their own day.
+    """
     if not days:
         append_records(valid, target)
         return
@@ -173,7 +178,7 @@ def backfill(
     outcomes = fetch_outcomes(window)
     if fetched_by is not None:
         outcomes = outcomes.where(F.col("fetch_day") <= F.lit(fetched_by))
-    staged = _stage(spark, _chosen_records(window, dataset, outcomes=outcomes), f"{dataset}-feed-staging")
+    staged = _stage(spark, _chosen_records(window, dataset, outcomes), f"{dataset}-feed-staging")
     valid = accepted(staged, schema)
     if mode == "replace":
         loaded = day_fetch_summary(outcomes).where(F.col("loaded_fetch_day").isNotNull())
