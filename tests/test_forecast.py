@@ -251,3 +251,13 @@ def test_interval_added_to_scored_rows_matches_one_pass(spark):
         assert two_step[ds].yhat_upper == pytest.approx(r.yhat_upper, rel=1e-12)
     late = max(one_pass)
     assert one_pass[late].yhat_upper - one_pass[late].yhat_lower >= one_pass[min(one_pass)].yhat_upper - one_pass[min(one_pass)].yhat_lower
+
+
+def test_fit_stage_keeps_one_task_per_core(spark):
+    df = spark.createDataFrame(series_rows("a", range(30)) + series_rows("b", range(20)), "series string, ds date, y long")
+    fitted = fit_forecaster(df, ["series"])
+    fitted.count()
+    text = fitted._jdf.queryExecution().executedPlan().toString()
+    assert "REPARTITION_BY_NUM" in text
+    slots = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    assert fitted.rdd.getNumPartitions() == slots
