@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crashcast.llm import digest_index, language, mixing
+from crashcast.llm import digest_index, jaccard, language, mixing, pieces
 from crashcast.llm.staging import Staging, other_columns
 from crashcast.sources.tables import read_table
 
@@ -25,15 +25,27 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     return digest_index.deduplicate(docs)
 
 
+def drop_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keeps one document of each group that shares most of its five-word shingles."""
+    return jaccard.drop_similar(docs)
+
+
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeats documents of small sources and puts all into training order."""
     return mixing.in_mixed_order(mixing.mix_sources(docs)).select(*other_columns(docs))
 
 
+def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Turns texts into piece ids, with the next best segmentations for sampling."""
+    return pieces.encode_pieces(docs, pieces.read_model()).drop("text")
+
+
 STAGES = [
     ("language", keep_written_language),
     ("exact copies", drop_exact_copies),
+    ("similar documents", drop_similar),
     ("mixture", mix_sources),
+    ("pieces", encode),
 ]
 
 

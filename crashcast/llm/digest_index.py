@@ -19,6 +19,8 @@ from crashcast.sources.tables import read_table
 
 #: Parts into which the rows of one text are split, so that no task counts or joins all copies of it.
 SALTS = 256
+#: A new index has a bucket for so many rows, within these limits.
+BUCKET_ROWS, MIN_BUCKETS, MAX_BUCKETS = 500_000, 8, 50_000
 
 
 def text_digest(text: str = "text") -> Column:
@@ -58,10 +60,9 @@ def index_documents(docs: DataFrame, stage: Staging) -> tuple[DataFrame, DigestI
     """
     spark = stage.spark
     digests = stage.put("digests", docs.select("doc_id", text_digest().alias("digest")))
-    middle = digests.agg(F.percentile_approx("doc_id", 0.5)).first()[0]
-    index = DigestIndex(
-        spark, f"digest_index_{uuid.uuid4().hex}", stage.path("index"), int(spark.conf.get("spark.sql.shuffle.partitions"))
-    )
+    n, middle = digests.agg(F.count("*"), F.percentile_approx("doc_id", 0.5)).first()
+    buckets = min(max(n // BUCKET_ROWS, MIN_BUCKETS), MAX_BUCKETS)
+    index = DigestIndex(spark, f"digest_index_{uuid.uuid4().hex}", stage.path("index"), buckets)
     newer = F.coalesce(F.col("doc_id") > F.lit(middle), F.lit(False))
     index.add(digests.where(newer))
     index.add(digests.where(~newer))

@@ -8,6 +8,7 @@ windows of many texts are hashed with a few numpy passes.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 
@@ -69,15 +70,29 @@ def passes(texts: list[bytes]) -> Iterator[tuple[int, int]]:
         yield start, len(texts)
 
 
-def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words of the texts, and for each text where its words start (one more entry).
+@dataclass
+class Words:
+    """The words of several texts: text i has words first[i] to first[i + 1], word k is data[start[k]:end[k]]."""
 
-    Words are runs of bytes other than ASCII white space, with A-Z lower-cased.
-    """
+    data: np.ndarray
+    start: np.ndarray
+    end: np.ndarray
+    first: np.ndarray
+    hash: np.ndarray
+
+
+def words(texts: list[bytes]) -> Words:
+    """Splits texts at ASCII white space, with A-Z lower-cased, and hashes every word."""
     data = LOWER[np.frombuffer(b" ".join([b"", *texts, b""]), np.uint8)]
     space = SPACE[data]
     start = np.flatnonzero(space[:-1] & ~space[1:]) + 1
     end = np.flatnonzero(~space[:-1] & space[1:]) + 1
     lengths = np.fromiter(map(len, texts), np.int64, len(texts)) + 1
     first = np.searchsorted(start, np.concatenate([[0], np.cumsum(lengths)]) + 1)
-    return range_hash(running_hash(data), start, end), first
+    return Words(data, start, end, first, range_hash(running_hash(data), start, end))
+
+
+def spread(first: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers first[i], first[i] + 1, ... (sizes[i] of them) for all i, one after another."""
+    upto = np.cumsum(sizes)
+    return np.arange(upto[-1] if len(upto) else 0) + np.repeat(first - upto + sizes, sizes)

@@ -19,7 +19,8 @@ def shingle_sets(texts: list[str | None], words: int = WORDS) -> Iterator[np.nda
     """
     raw = [(t or "").encode("utf-8", "surrogatepass") for t in texts]
     for a, b in hashing.passes(raw):
-        word, first = hashing.word_hashes(raw[a:b])
+        found = hashing.words(raw[a:b])
+        word, first = found.hash, found.first
         rolled = np.zeros(max(len(word) - words + 1, 0), np.uint64)
         for k in range(words):
             rolled = rolled * hashing.BASE + word[k : k + len(rolled)]
@@ -29,9 +30,9 @@ def shingle_sets(texts: list[str | None], words: int = WORDS) -> Iterator[np.nda
             if n >= words:
                 yield np.unique(rolled[start : start + n - words + 1])
             elif n:
-                short = np.uint64(n)
-                for h in word[start : start + n]:
-                    short = np.multiply(short, hashing.BASE) + h
-                yield hashing.mix(np.array([short], np.uint64))
+                short = np.array([n], np.uint64)
+                for k in range(start, start + n):
+                    short = short * hashing.BASE + word[k]
+                yield hashing.mix(short)
             else:
                 yield np.zeros(0, np.uint64)
