@@ -16,7 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crashcast.llm.components import components
@@ -70,6 +70,12 @@ def _frequent_shingles(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return shingle[order], order
 
 
+def _possible(x: str, y: str, percent: int) -> Column:
+    """Whether two documents can be similar if the shingle at hand is the first they share, by size and place."""
+    left = F.least(F.expr(f"{x}.n - {x}.place"), F.expr(f"{y}.n - {y}.place"))
+    return left * (100 + percent) >= (F.col(f"{x}.n") + F.col(f"{y}.n")) * percent
+
+
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Those of ``pairs`` (a, b) whose sets are similar enough, counted exactly."""
 
@@ -123,8 +129,10 @@ def link_documents(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     )
     columns = sets.select("key", "id", "n", F.posexplode("head").alias("place", "shingle"))
     column = Window.partitionBy("shingle").orderBy("key")
-    columns = columns.withColumns({"hub": F.first("key").over(column), "next": F.lead("key").over(column)})
-    columns = stage.put("columns", columns.where("hub <> key OR next IS NOT NULL").drop("next"))
+    columns = columns.withColumns({"before": F.lag("key").over(column), "after": F.lead("key").over(column)})
+    columns = columns.where("before IS NOT NULL OR after IS NOT NULL").drop("before", "after")
+    columns = columns.withColumn("shared", F.count("*").over(Window.partitionBy("key")))
+    columns = stage.put("columns", columns)
 
     def shingles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -135,23 +143,27 @@ def link_documents(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     texts = docs.join(wanted, docs["doc_id"].eqNullSafe(wanted["id"]), "left_semi")
     full = stage.put("sets", texts.mapInPandas(shingles, "key long, shingles binary").dropDuplicates(["key"]))
 
-    hubs = columns.where("hub <> key").select(F.col("hub").alias("a"), F.col("key").alias("b")).distinct()
+    # In each column the document that shares most columns is the hub, as the original of many variants does;
+    # every document is compared with the hub that it has most columns in common with.
+    column = Window.partitionBy("shingle").orderBy(F.desc("shared"), "key")
+    hubs = columns.withColumn("hub", F.first(F.struct("key", "n", "place")).over(column)).alias("own")
+    hubs = hubs.where("hub.key <> own.key").where(_possible("hub", "own", percent))
+    hubs = hubs.groupBy("own.key", F.col("hub.key").alias("hub")).count()
+    hubs = hubs.groupBy("key").agg(F.max(F.struct("count", "hub"))["hub"].alias("hub"))
+    hubs = stage.put("hubs", hubs.select(F.least("key", "hub").alias("a"), F.greatest("key", "hub").alias("b")).distinct())
     links = stage.put("near-hubs", _similar(hubs, full, percent))
-    groups = components(links, stage, "hubs")
-    member = columns.join(groups.withColumnRenamed("id", "key"), "key", "left").select(
-        "shingle", "key", "n", "place", F.coalesce("component_id", "key").alias("group")
-    )
-    member = stage.put("members", member)
+    groups = components(links, stage, "hub-links").withColumnRenamed("id", "key")
+    member = columns.join(groups, "key", "left").withColumn("group", F.coalesce("component_id", "key"))
+    member = stage.put("members", member.drop("component_id"))
     apart = member.groupBy("shingle").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low <> high")
     member = member.join(apart.select("shingle"), "shingle", "left_semi")
     x, y = member.alias("x"), member.alias("y")
-    left = F.least(F.expr("x.n - x.place"), F.expr("y.n - y.place"))  # most that they can share from here on
     across = x.join(
         y,
         (F.col("x.shingle") == F.col("y.shingle"))
         & (F.col("x.key") < F.col("y.key"))
         & (F.col("x.group") != F.col("y.group"))
-        & (left * (100 + percent) >= F.expr("x.n + y.n") * percent),
+        & _possible("x", "y", percent),
     )
     across = across.select(F.col("x.key").alias("a"), F.col("y.key").alias("b")).distinct()
     links = links.union(stage.put("near-others", _similar(across.join(hubs, ["a", "b"], "left_anti"), full, percent)))
