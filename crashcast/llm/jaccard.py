@@ -51,7 +51,9 @@ def _frequent_shingles(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
         for batch in batches:
             sets = [s for s in shingle_sets(_texts(batch["text"])) if len(s)]
             if sets:
-                every = np.sort(np.concatenate(sets))
+                every = np.concatenate(sets)
+                every.sort()
+                del sets
                 first = np.flatnonzero(np.concatenate([[True], every[1:] != every[:-1]]))
                 n = np.diff(np.append(first, len(every)))
                 total = pd.DataFrame({"shingle": [None], "n": [len(every)]}).astype({"shingle": "Int64"})

@@ -31,7 +31,7 @@ from crashcast.sources.tables import read_table
 MODEL = "piece_bpe_32k.model"
 N_BEST = 3
 #: Units remembered by a worker before it starts afresh.
-REMEMBERED = 400_000
+REMEMBERED = 200_000
 #: Units of up to SHORT bytes are segmented TOGETHER at a time, longer ones singly.
 SHORT, TOGETHER = 64, 4096
 
