@@ -107,7 +107,7 @@ def link_documents(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     spark = docs.sparkSession
     ship_package(spark)
     stage = Staging(spark, "jaccard")
-    docs = docs.select("doc_id", "text")
+    docs = docs.select("doc_id", "text", F.xxhash64("text").alias("row"))
     frequent = spark.sparkContext.broadcast(_frequent_shingles(docs))
 
     def head(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -123,13 +123,13 @@ def link_documents(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
                     s = np.concatenate([s[~common], s[common][np.argsort(rank[at[common]])]])
                 # Similar sets share at least percent % of the larger, so one shingle outside its last ones.
                 heads.append(s[: len(s) - -(-percent * len(s) // 100) + 1].view(np.int64))
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "key": pd.array(keys, "Int64"), "n": sizes, "head": heads})
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "row": batch["row"], "key": pd.array(keys, "Int64"), "n": sizes, "head": heads})
 
-    rows = stage.put("rows", docs.mapInPandas(head, "doc_id long, key long, n long, head array<long>"))
+    rows = stage.put("rows", docs.mapInPandas(head, "doc_id long, row long, key long, n long, head array<long>"))
     sets = rows.where("key IS NOT NULL").groupBy("key").agg(
-        F.min("doc_id").alias("id"), F.first("n").alias("n"), F.first("head").alias("head")
+        F.min("doc_id").alias("id"), F.min("row").alias("row"), F.first("n").alias("n"), F.first("head").alias("head")
     )
-    columns = sets.select("key", "id", "n", F.posexplode("head").alias("place", "shingle"))
+    columns = sets.select("key", "row", "n", F.posexplode("head").alias("place", "shingle"))
     column = Window.partitionBy("shingle").orderBy("key")
     columns = columns.withColumns({"before": F.lag("key").over(column), "after": F.lead("key").over(column)})
     columns = columns.where("before IS NOT NULL OR after IS NOT NULL").drop("before", "after")
@@ -141,10 +141,6 @@ def link_documents(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
             found = [s for s in shingle_sets(_texts(batch["text"])) if len(s)]
             yield pd.DataFrame({"key": [_key(s) for s in found], "shingles": [s.tobytes() for s in found]})
 
-    wanted = columns.select("id").distinct()
-    texts = docs.join(wanted, docs["doc_id"].eqNullSafe(wanted["id"]), "left_semi")
-    full = stage.put("sets", texts.mapInPandas(shingles, "key long, shingles binary").dropDuplicates(["key"]))
-
     # In each column the document that shares most columns is the hub, as the original of many variants does;
     # every document is compared with the hub that it has most columns in common with.
     column = Window.partitionBy("shingle").orderBy(F.desc("shared"), "key")
@@ -153,7 +149,16 @@ def link_documents(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     hubs = hubs.groupBy("own.key", F.col("hub.key").alias("hub")).count()
     hubs = hubs.groupBy("key").agg(F.max(F.struct("count", "hub"))["hub"].alias("hub"))
     hubs = stage.put("hubs", hubs.select(F.least("key", "hub").alias("a"), F.greatest("key", "hub").alias("b")).distinct())
-    links = stage.put("near-hubs", _similar(hubs, full, percent))
+
+    def whole(pairs: DataFrame, name: str) -> DataFrame:
+        """All shingles of the documents in ``pairs``, from one copy of each text."""
+        keys = pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct()
+        wanted = columns.select("key", "row").distinct().join(keys, "key", "left_semi").select("row")
+        texts = docs.select("row", "text").join(wanted, "row", "left_semi").dropDuplicates(["row"])
+        return stage.put(name, texts.select("text").mapInPandas(shingles, "key long, shingles binary"))
+
+    links = stage.put("near-hubs", _similar(hubs, whole(hubs, "hub-sets"), percent))
+    stage.drop("hub-sets")
     groups = components(links, stage, "hub-links").withColumnRenamed("id", "key")
     member = columns.join(groups, "key", "left").withColumn("group", F.coalesce("component_id", "key"))
     member = stage.put("members", member.drop("component_id"))
@@ -168,14 +173,15 @@ def link_documents(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
         & _possible("x", "y", percent),
     )
     across = across.select(F.col("x.key").alias("a"), F.col("y.key").alias("b")).distinct()
-    links = links.union(stage.put("near-others", _similar(across.join(hubs, ["a", "b"], "left_anti"), full, percent)))
+    across = stage.put("across", across.join(hubs, ["a", "b"], "left_anti"))
+    links = links.union(stage.put("near-others", _similar(across, whole(across, "other-sets"), percent)))
     groups = components(links, stage, "all")
 
     groups = sets.select("key", "id").join(groups.withColumnRenamed("id", "key"), "key", "left")
     groups = stage.put("groups", groups.select("key", "id", F.coalesce("component_id", "key").alias("group")))
     least = groups.groupBy("group").agg(F.min("id").alias("component_id"))
     groups = stage.put("result", groups.join(least, "group").select("key", "component_id"))
-    stage.drop("columns", "sets", "members")
+    stage.drop("columns", "other-sets", "members")
     return rows.select("doc_id", "key", "n").join(groups, "key", "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")
     )

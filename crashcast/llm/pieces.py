@@ -33,7 +33,7 @@ N_BEST = 3
 #: Units remembered by a worker before it starts afresh.
 REMEMBERED = 200_000
 #: Units of up to SHORT bytes are segmented TOGETHER at a time, longer ones singly.
-SHORT, TOGETHER = 64, 4096
+SHORT, TOGETHER = 64, 1024
 
 #: Ways to cut text into units, finest first; the first that leaves all pieces whole is used.
 UNITS = (r" ?[^\W\d_]+| ?(?:(?! )[\W\d_])+| ", r" ?[^ ]+| ")
