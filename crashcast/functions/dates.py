@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 # Feed timestamps: year-month-day 'T' hour:minute:second '.' fraction of one to
 # six digits; month, day and the time fields may have one or two digits.
 FEED_TIMESTAMP_PATTERN = (
-    r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})T([01]?[0-9]|2[0-3]):([0-5]?[0-9]):([0-5]?[0-9]|6[01])\.[0-9]{1,6}$"
+    r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})T([01]?[0-9]|2[0-3]):([0-5]?[0-9]):[0-5]?[0-9]\.[0-9]{1,6}\z"
 )
 
 # Scoring requests: year-month-day with dashes, optionally followed by 'T' or a
 # space and a time of day.
 REQUEST_DATE_PATTERN = (
     r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})"
-    r"([T ]([01]?[0-9]|2[0-3]):[0-5]?[0-9](:[0-5]?[0-9](\.[0-9]+)?)?)?$"
+    r"([T ]([01]?[0-9]|2[0-3]):[0-5]?[0-9](:[0-5]?[0-9](\.[0-9]+)?)?)?\z"
 )
 
 
@@ -53,7 +53,7 @@ def request_date(text: Column | str) -> Column:
 def parse_day(text: Column | str) -> Column:
     """A ``YYYY-MM-DD`` day (one- or two-digit month and day); NULL when invalid."""
     t = _col(text)
-    return F.when(t.rlike(r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"), F.try_to_date(t, "yyyy-M-d"))
+    return F.when(t.rlike(r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"), F.try_to_date(t, "yyyy-M-d"))
 
 
 def format_day(day: Column | str) -> Column:
@@ -90,7 +90,7 @@ def as_date(value: dt.date | str) -> dt.date:
     try:
         return dt.datetime.strptime(value, "%Y-%m-%d").date()
     except ValueError as exc:
-        raise ValueError(f"Not a valid date: {value!r}") from exc
+        raise ValueError(f"expected a day as YYYY-MM-DD, got {value!r}") from exc
 
 
 def check_range(start: dt.date | str, end: dt.date | str) -> tuple[dt.date, dt.date]:

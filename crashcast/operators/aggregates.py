@@ -11,14 +11,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Relative standard deviation asked of the approximate distinct counts.
-APPROX_RSD = 0.01
-
-# Days whose estimated distinct count is below this are counted exactly.
-EXACT_BELOW = 2000
+# Size of a distinct-count sketch as a power of two; 14 keeps the error near one percent on days of any size.
+SKETCH_LOG_SIZE = 14
 
 
 def daily_series(df: DataFrame, keys: Sequence[str] = (), date_col: str = "crash_date") -> DataFrame:
@@ -85,46 +82,20 @@ def group_daily_counts(crashes: DataFrame, group_col: str) -> DataFrame:
     )
 
 
-def approx_distinct_by_day(
-    df: DataFrame, id_col: str, rsd: float = APPROX_RSD, exact_below: int = EXACT_BELOW
-) -> DataFrame:
-    """Estimated distinct non-NULL ``id_col`` per non-NULL ``crash_date`` as ``(ds, estimate)``.
-
-    Each day gets a HyperLogLog++ sketch (one small state per day and task, no
-    shuffle of ids).  Sketches merge ids that land in the same register, which
-    on a day with a handful of ids is already a large relative error, so days
-    whose estimate is below ``exact_below`` are counted exactly in a second
-    pass over the rows of those days only; large days keep the sketch, whose
-    error is about ``rsd``.
-    """
-    dated = df.where(F.col("crash_date").isNotNull())
-    sketch = dated.groupBy(F.col("crash_date").alias("ds")).agg(
-        F.approx_count_distinct(id_col, rsd).cast("double").alias("_estimate")
-    )
-    small_days = sketch.where(F.col("_estimate") < exact_below).select(F.col("ds").alias("crash_date"))
-    exact = (
-        dated.join(small_days, "crash_date", "left_semi")
-        .select(F.col("crash_date").alias("ds"), id_col)
-        .distinct()
-        .groupBy("ds")
-        .agg(F.count(id_col).cast("double").alias("_exact"))
-    )
-    return sketch.join(exact, "ds", "left").select(
-        "ds", F.coalesce("_exact", "_estimate").alias("estimate")
-    )
+def _distinct_estimate(id_col: str) -> Column:
+    """Estimated distinct non-NULL values, from one small sketch per group and task."""
+    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(id_col, SKETCH_LOG_SIZE)), F.lit(0)).cast("double")
 
 
-def approx_daily_distinct_crashes(crashes: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
-    """Estimated distinct collisions per day (exact on small days), within a few percent."""
-    return approx_distinct_by_day(crashes, "collision_id", rsd).withColumnRenamed("estimate", "crashes")
+def approx_daily_distinct_crashes(crashes: DataFrame) -> DataFrame:
+    """Estimated distinct collisions per day, within a few percent."""
+    dated = crashes.where(F.col("crash_date").isNotNull())
+    return dated.groupBy(F.col("crash_date").alias("ds")).agg(_distinct_estimate("collision_id").alias("crashes"))
 
 
-def approx_people_and_crashes(person: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
+def approx_people_and_crashes(person: DataFrame) -> DataFrame:
     """Exact person rows and estimated distinct collisions per day."""
-    people = (
-        person.where(F.col("crash_date").isNotNull())
-        .groupBy(F.col("crash_date").alias("ds"))
-        .agg(F.count(F.lit(1)).alias("people"))
+    dated = person.where(F.col("crash_date").isNotNull())
+    return dated.groupBy(F.col("crash_date").alias("ds")).agg(
+        F.count(F.lit(1)).alias("people"), _distinct_estimate("collision_id").alias("crashes")
     )
-    estimate = approx_distinct_by_day(person, "collision_id", rsd)
-    return people.join(estimate, "ds", "inner").select("ds", "people", F.col("estimate").alias("crashes"))

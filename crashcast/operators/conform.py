@@ -38,7 +38,8 @@ def typed_value(text: Column, data_type: T.DataType) -> Column:
 def conform_records(records: DataFrame, schema: T.StructType, record_col: str = "record") -> DataFrame:
     """Adds the typed target columns and ``failed_columns`` to each record row."""
     text_schema = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
-    parsed = records.withColumn(RAW, F.from_json(F.col(record_col), text_schema))
+    # Behind a generator the parsed record is computed once; filters on typed columns cannot repeat it.
+    parsed = records.withColumn(RAW, F.explode(F.array(F.from_json(F.col(record_col), text_schema))))
     keep = [c for c in records.columns if c not in schema.names]
     raw = {f.name: F.col(RAW).getField(f.name) for f in schema.fields}
     typed = [typed_value(raw[f.name], f.dataType).alias(f.name) for f in schema.fields]

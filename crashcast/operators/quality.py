@@ -27,11 +27,14 @@ def unmatched_people(person: DataFrame, crashes: DataFrame) -> DataFrame:
     crash_days = crashes.select("collision_id", "crash_date").where(
         F.col("collision_id").isNotNull() & F.col("crash_date").isNotNull()
     ).distinct()
-    orphans = person.where(F.col("crash_date").isNotNull()).join(
-        crash_days, ["collision_id", "crash_date"], "left_anti"
+    # Counting first leaves one row per collision and day to match, however many people share an id.
+    per_id = (
+        person.where(F.col("crash_date").isNotNull())
+        .groupBy("crash_date", "collision_id")
+        .agg(F.count(F.lit(1)).alias("_rows"))
     )
-    per_id = orphans.groupBy("crash_date", "collision_id").agg(F.count(F.lit(1)).alias("_rows"))
-    return per_id.groupBy("crash_date").agg(
+    orphans = per_id.join(crash_days, ["collision_id", "crash_date"], "left_anti")
+    return orphans.groupBy("crash_date").agg(
         F.sum("_rows").cast("long").alias("people"),
         F.count("collision_id").alias("collisions"),
     )

@@ -30,6 +30,7 @@ from crashcast.sources.feed import (
 )
 from crashcast.sources.tables import read_feed_pages, read_table
 from crashcast.sources.warehouse import (
+    read_or_empty,
     append_records,
     clear_days,
     overwrite_days,
@@ -138,8 +139,9 @@ def _replace_days(spark: SparkSession, target: str, schema, valid: DataFrame, da
     """Replaces ``days`` of the table with the valid records.
 
     Days that receive records are swapped by dynamic partition overwrite, days
-    whose successful fetch brought no records are cleared, and records dated
-    outside the replaced days are appended to their own day.
+    whose successful fetch brought no records are cleared.  Records dated
+    outside the replaced days join their own day, in place of the equal rows
+    that an earlier run put there.
     """
     if not days:
         append_records(valid, target)
@@ -149,7 +151,11 @@ def _replace_days(spark: SparkSession, target: str, schema, valid: DataFrame, da
     present = {r[0] for r in replacing.select("crash_date").distinct().collect()}
     overwrite_days(replacing, target)
     clear_days(spark, target, schema, set(days) - present)
-    append_records(valid.where(~in_days | F.col("crash_date").isNull()), target)
+    stray = valid.where(~in_days | F.col("crash_date").isNull())
+    touched = stray.select("crash_date").distinct()
+    there = read_or_empty(spark, target, schema).select(*schema.names).alias("there")
+    there = there.join(touched.alias("t"), F.col("there.crash_date").eqNullSafe(F.col("t.crash_date")), "left_semi")
+    overwrite_days(_stage(spark, there.exceptAll(stray).unionAll(stray), "stray-days"), target)
 
 
 def backfill(
@@ -408,7 +414,7 @@ def run_upsert_feed_person(spark: SparkSession, base: str) -> DataFrame:
 # ``fetched_at``, and the latest successful fetch of each day.
 
 _FEED_DATE_RE = (
-    r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})T([01]?[0-9]|2[0-3]):([0-5]?[0-9]):([0-5]?[0-9]|6[01])\.[0-9]{1,6}$"
+    r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})T([01]?[0-9]|2[0-3]):([0-5]?[0-9]):[0-5]?[0-9]\.[0-9]{1,6}$"
 )
 _LONG_RE = r"^[+-]?[0-9]+$"
 _DECIMAL_RE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"

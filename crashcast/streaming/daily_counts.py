@@ -88,10 +88,10 @@ def run_stream_daily_crash_rows(spark: SparkSession, base: str, work: str | None
     """Streams the stored crashes table into a daily row count."""
     from crashcast import schemas
     from crashcast.session import fresh_path
-    from crashcast.streaming.ingest import landed_stream
+    from crashcast.streaming.ingest import stored_stream
 
     work = work or fresh_path(spark, "daily-rows-stream")
-    rows = landed_stream(spark, base, schemas.CRASHES, "crashes.parquet")
+    rows = stored_stream(spark, base, "crashes", schemas.CRASHES)
     return stream_daily_crash_rows(spark, rows, work)
 
 
@@ -99,8 +99,8 @@ def run_stream_daily_people(spark: SparkSession, base: str, work: str | None = N
     """Streams the stored person table into daily people and distinct collision counts."""
     from crashcast import schemas
     from crashcast.session import fresh_path
-    from crashcast.streaming.ingest import landed_stream
+    from crashcast.streaming.ingest import stored_stream
 
     work = work or fresh_path(spark, "daily-people-stream")
-    rows = landed_stream(spark, base, schemas.PERSON, "person.parquet")
+    rows = stored_stream(spark, base, "person", schemas.PERSON)
     return stream_daily_people(spark, rows, work)

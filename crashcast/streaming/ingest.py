@@ -27,6 +27,16 @@ def landed_stream(spark: SparkSession, landing: str, schema, pattern: str = "*.p
     return reader.parquet(landing)
 
 
+def stored_stream(spark: SparkSession, base: str, table: str, schema) -> DataFrame:
+    """A stored table as a stream, whether it is one file or a folder of part files."""
+    return landed_stream(spark, table_glob(base, table), schema)
+
+
+def table_glob(base: str, table: str) -> str:
+    """A pattern that only matches the stored table; streams list a folder's files, or the one file, behind it."""
+    return f"{base.rstrip('/')}/{table}.parque[t]"
+
+
 def start_feed_ingest(
     pages: DataFrame, dataset: str, target: str, quarantine: str, checkpoint: str, available_now: bool = True
 ) -> list[StreamingQuery]:
@@ -85,7 +95,7 @@ def run_ingest_feed_stream(spark: SparkSession, base: str, dataset: str = "crash
 
     work = work or fresh_path(spark, f"{dataset}-feed-stream")
     return ingest_feed_stream(
-        spark, base, dataset, f"{work}/table", f"{work}/rejects", f"{work}/checkpoint", "feed_pages.parquet"
+        spark, table_glob(base, "feed_pages"), dataset, f"{work}/table", f"{work}/rejects", f"{work}/checkpoint"
     )
 
 

@@ -24,7 +24,7 @@ def python_feed_date(text):
     if not m:
         return None
     hour, minute, second = int(m.group(4)), int(m.group(5)), int(m.group(6))
-    if hour > 23 or minute > 59 or second > 61:
+    if hour > 23 or minute > 59 or second > 59:
         return None
     return _real_date(m.group(1), m.group(2), m.group(3))
 
