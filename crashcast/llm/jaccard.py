@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -81,19 +82,19 @@ def _possible(x: str, y: str, percent: int) -> Column:
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Those of ``pairs`` (a, b) whose sets are similar enough, counted exactly."""
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = np.zeros(len(batch), bool)
-            for i, (x, y) in enumerate(zip(batch["x"], batch["y"], strict=True)):
-                x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
+            for i in range(len(batch)):  # reads the sets where they lie, without a copy
+                x, y = (np.frombuffer(batch.column(c)[i].as_buffer(), np.uint64) for c in ("x", "y"))
                 at = np.minimum(np.searchsorted(y, x), len(y) - 1)
                 both = int((y[at] == x).sum())
                 keep[i] = 100 * both >= percent * (len(x) + len(y) - both)
-            yield batch.loc[keep, ["a", "b"]]
+            yield batch.select(["a", "b"]).filter(pa.array(keep))
 
     first = sets.select(F.col("key").alias("a"), F.col("shingles").alias("x"))
     second = sets.select(F.col("key").alias("b"), F.col("shingles").alias("y"))
-    return pairs.join(first, "a").join(second, "b").select("a", "b", "x", "y").mapInPandas(count, "a long, b long")
+    return pairs.join(first, "a").join(second, "b").select("a", "b", "x", "y").mapInArrow(count, "a long, b long")
 
 
 def link_documents(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
