@@ -60,13 +60,14 @@ def solve_l1_qp(
     x0: np.ndarray | None = None,
     tol: float = 1e-10,
     max_iter: int = 1000,
-) -> np.ndarray:
+) -> tuple[np.ndarray, bool]:
     """Minimises ``0.5 x'Qx - c'x + lam * sum(|x_i| for penalised i)``.
 
     Feature-sign search: keep an active set with fixed signs, solve the
     resulting linear system, and walk back to the first sign change that
     lowers the objective; add the zero coefficient that violates optimality
     most until none does.  ``Q`` must be positive definite on every active set.
+    Also tells whether the optimum was reached within ``max_iter`` steps.
     """
     p = len(c)
     x = np.zeros(p) if x0 is None else x0.astype(float).copy()
@@ -81,7 +82,7 @@ def solve_l1_qp(
         if opt_active.size == 0 or opt_active.max() <= eps:
             candidates = pen & (x == 0) & (np.abs(grad) > lam + eps)
             if not candidates.any():
-                return x
+                return x, True
             i = int(np.argmax(np.where(candidates, np.abs(grad), -np.inf)))
             sign[i] = -np.sign(grad[i])
             active[i] = True
@@ -114,7 +115,7 @@ def solve_l1_qp(
         x = best_x
         sign = np.where(pen, np.sign(x), 0.0)
         active = (~pen) | (x != 0)
-    return x
+    return x, False
 
 
 def fit_arrays(day_number: np.ndarray, y: np.ndarray, cfg: ForecastConfig) -> dict:
@@ -146,7 +147,8 @@ def fit_daily(
     decomposes over days), so the solve needs one row per day however many
     rows the series holds.  Days with no values are ignored.  Returns the
     fields of a model row; a series with fewer than two distinct days gets
-    status ``too_short`` and no coefficients.
+    status ``too_short`` and no coefficients, and a fit that has not settled
+    when the rounds run out gets ``not_converged`` with its last coefficients.
     """
     keep = counts > 0
     order = np.argsort(days[keep], kind="stable")
@@ -219,10 +221,10 @@ def fit_daily(
     root = np.sqrt(counts)
     theta = np.linalg.lstsq(x * root[:, None], sums / y_scale / root, rcond=None)[0]
     s2 = max(rss_of(theta) / n, SIGMA_FLOOR**2)
-    prev = math.inf
+    prev, settled = math.inf, False
     for _ in range(500):
         q = gram + np.diag(2.0 * s2 * ridge) + jitter * np.eye(p)
-        theta = solve_l1_qp(q, xty, pen, s2 * lam0, x0=theta)
+        theta, optimal = solve_l1_qp(q, xty, pen, s2 * lam0, x0=theta)
         rss = rss_of(theta)
         if sigma_prior is not None:
             s2 = rss / (0.5 * n + math.sqrt(0.25 * n * n + 2.0 * sigma_prior * rss)) if rss > 0 else 0.0
@@ -231,11 +233,12 @@ def fit_daily(
         s2 = max(s2, SIGMA_FLOOR**2)
         cur = objective(theta, s2)
         if abs(prev - cur) <= 1e-12 * (1.0 + abs(cur)):
+            settled = optimal
             break
         prev = cur
 
     row.update(
-        status="ok",
+        status="ok" if settled else "not_converged",
         start=start,
         span_days=span,
         y_scale=y_scale,

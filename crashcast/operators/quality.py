@@ -40,6 +40,28 @@ def unmatched_people(person: DataFrame, crashes: DataFrame) -> DataFrame:
     )
 
 
+def casualty_mismatches(crashes: DataFrame, person: DataFrame) -> DataFrame:
+    """Collisions whose injured or killed count differs from that of their person rows.
+
+    Repeated rows count once in both tables.  A NULL count differs from
+    nothing, and collisions without person rows are left out.
+    """
+    injury = F.col("person_injury")
+    people = (
+        person.where(F.col("collision_id").isNotNull())
+        .distinct()
+        .groupBy("collision_id")
+        .agg(F.count_if(injury == "Injured").alias("injured_people"), F.count_if(injury == "Killed").alias("killed_people"))
+    )
+    injured, killed = F.col("number_of_persons_injured"), F.col("number_of_persons_killed")
+    return (
+        crashes.distinct()
+        .join(people, "collision_id")
+        .where((injured != F.col("injured_people")) | (killed != F.col("killed_people")))
+        .select("collision_id", "crash_date", injured, "injured_people", killed, "killed_people")
+    )
+
+
 def duplicate_forecast_days(predictions: DataFrame) -> DataFrame:
     """Forecast days published two or more times."""
     per_cutoff = predictions.groupBy("ds", "cutoff").agg(F.count(F.lit(1)).alias("_rows"))

@@ -13,7 +13,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crashcast import schemas
@@ -46,6 +46,12 @@ FEED_FIRST_DAY = dt.date(2025, 11, 14)
 FEED_LAST_DAY = dt.date(2025, 12, 31)
 INGEST_TODAY = dt.date(2025, 11, 26)
 
+# One row per planned day of a load.
+LOAD_LOG = (
+    "dataset string, logged_at timestamp, request_day date, loaded boolean, "
+    "rows_valid long, rows_rejected long, http_status int"
+)
+
 
 @dataclass
 class LoadResult:
@@ -63,6 +69,11 @@ def backfill_plan(spark: SparkSession, start: dt.date | str, end: dt.date | str)
     return spark.range(n).select(F.date_add(F.lit(s), F.col("id").cast("int")).alias("request_day"))
 
 
+def failed_pages(pages: DataFrame, dataset: str, first: dt.date | str, last: dt.date | str) -> DataFrame:
+    """Pages of one dataset and day range that brought an error instead of records."""
+    return pages_in_window(pages, dataset, as_date(first), as_date(last)).where(~F.col("status").eqNullSafe(200))
+
+
 def feed_records(pages: DataFrame, dataset: str, first: dt.date | str, last: dt.date | str) -> DataFrame:
     """One row per record delivered by the status-200 pages of one dataset and day range."""
     return explode_records(pages_in_window(pages, dataset, as_date(first), as_date(last)))
@@ -168,13 +179,15 @@ def backfill(
     mode: str = "append",
     quarantine: str | None = None,
     fetched_by: dt.date | None = None,
+    log: str | None = None,
 ) -> LoadResult:
     """Loads every day of [start, end] from the feed into the table at ``target``.
 
     ``mode="append"`` adds the accepted records without deduplication (a rerun
     adds them again); ``mode="replace"`` first removes the prior rows of every
     day whose fetch succeeded, so reruns are idempotent; days whose fetch
-    failed keep their rows.  Rejected records go to ``quarantine``.
+    failed keep their rows.  Rejected records go to ``quarantine``.  One row per
+    planned day is appended to the load log at ``log`` (see ``read_load_log``).
     """
     if mode not in ("append", "replace"):
         raise ValueError("mode must be 'append' or 'replace'")
@@ -195,9 +208,17 @@ def backfill(
     if quarantine is not None:
         rejected(staged).write.mode("append").partitionBy("request_day").parquet(quarantine)
     report = _report(backfill_plan(spark, s, e), outcomes, staged)
+    if log is not None:
+        stamped = report.select(F.lit(dataset).alias("dataset"), F.current_timestamp().alias("logged_at"), *report.columns)
+        stamped.write.mode("append").parquet(log)
     return LoadResult(report=report, target=target, quarantine=quarantine)
 
 
+def read_load_log(spark: SparkSession, log: str) -> DataFrame:
+    """The outcome of every planned day of every logged load."""
+    return read_or_empty(spark, log, LOAD_LOG)
+
+
 def ingest_lagged_day(
     spark: SparkSession,
     pages: DataFrame,
@@ -206,6 +227,7 @@ def ingest_lagged_day(
     lag_days: int = INGEST_LAG_DAYS,
     dataset: str = "person",
     quarantine: str | None = None,
+    log: str | None = None,
 ) -> LoadResult:
     """The daily job: loads the records of ``today - lag_days`` fetched on or before ``today``.
 
@@ -214,7 +236,7 @@ def ingest_lagged_day(
     """
     t = as_date(today)
     day = t - dt.timedelta(days=lag_days)
-    return backfill(spark, pages, target, dataset, day, day, "append", quarantine, fetched_by=t)
+    return backfill(spark, pages, target, dataset, day, day, "append", quarantine, fetched_by=t, log=log)
 
 
 def fetch_failures(pages: DataFrame, start: dt.date | str, end: dt.date | str) -> DataFrame:
@@ -237,10 +259,8 @@ def fetch_failures(pages: DataFrame, start: dt.date | str, end: dt.date | str) -
     )
 
 
-def late_feed_records(pages: DataFrame) -> DataFrame:
-    """Records missing from a day's first successful fetch but delivered by a later one."""
-    outcomes = fetch_outcomes(pages).where("succeeded")
-    first_ok = outcomes.groupBy("dataset", "request_day").agg(F.min("fetch_day").alias("first_fetch_day"))
+def _delivered_ids(pages: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """The id of every record that the successful fetches in ``outcomes`` delivered, with the fetch's day."""
     good_pages = with_fetch_day(pages).join(
         outcomes.select("dataset", "request_day", "fetch_day"), ["dataset", "request_day", "fetch_day"], "left_semi"
     )
@@ -253,8 +273,34 @@ def late_feed_records(pages: DataFrame) -> DataFrame:
         .when(F.col("dataset") == "person", ids.getField("unique_id"))
         .alias("record_id"),
     ).where(F.col("record_id").isNotNull())
+    return with_fetch_day(records)
+
+
+def arrival_delays(pages: DataFrame) -> DataFrame:
+    """Per dataset and delay in days: records that arrived then, and the count and share that had arrived by then.
+
+    A record arrives with the first successful fetch of its day that holds it.
+    """
+    first = (
+        _delivered_ids(pages, fetch_outcomes(pages).where("succeeded"))
+        .groupBy("dataset", "request_day", "record_id")
+        .agg(F.min("fetch_day").alias("_day"))
+    )
+    delays = first.groupBy("dataset", F.datediff("_day", "request_day").alias("delay_days")).agg(
+        F.count(F.lit(1)).alias("records")
+    )
+    whole = Window.partitionBy("dataset")  # one row per delay, so a window is small
+    arrived = F.sum("records").over(whole.orderBy("delay_days")).alias("arrived")
+    share = (arrived / F.sum("records").over(whole)).alias("share")
+    return delays.select("dataset", "delay_days", "records", arrived, share)
+
+
+def late_feed_records(pages: DataFrame) -> DataFrame:
+    """Records missing from a day's first successful fetch but delivered by a later one."""
+    outcomes = fetch_outcomes(pages).where("succeeded")
+    first_ok = outcomes.groupBy("dataset", "request_day").agg(F.min("fetch_day").alias("first_fetch_day"))
     per_record = (
-        with_fetch_day(records)
+        _delivered_ids(pages, outcomes)
         .join(first_ok, ["dataset", "request_day"], "inner")
         .groupBy("dataset", "request_day", "record_id")
         .agg(
@@ -285,7 +331,7 @@ def revised_feed_crashes(pages: DataFrame) -> DataFrame:
     )
 
 
-def latest_feed_versions(pages: DataFrame, dataset: str) -> DataFrame:
+def latest_versions(conformed: DataFrame, dataset: str) -> DataFrame:
     """Per record key, the accepted record from the most recently fetched page.
 
     Different records fetched at the same instant are ordered by the larger
@@ -294,7 +340,6 @@ def latest_feed_versions(pages: DataFrame, dataset: str) -> DataFrame:
     """
     schema = schemas.DATASET_SCHEMAS[dataset]
     key = schemas.DATASET_KEYS[dataset]
-    conformed = conform_records(explode_records(pages_in_window(pages, dataset)), schema)
     good = conformed.where((F.size(FAILED) == 0) & F.col(key).isNotNull())
     order = [F.col("fetched_at").alias("_fetched_at")]
     if dataset == "crashes":
@@ -304,15 +349,30 @@ def latest_feed_versions(pages: DataFrame, dataset: str) -> DataFrame:
 
 
 def merge_latest(table: DataFrame, pages: DataFrame, dataset: str) -> DataFrame:
-    """The table with each fed record replaced by its latest feed version.
+    """The table with each fed record replaced by its latest feed version."""
+    records = explode_records(pages_in_window(pages, dataset))
+    fed = latest_versions(conform_records(records, schemas.DATASET_SCHEMAS[dataset]), dataset)
+    return put_in_place(table, fed, dataset)
+
+
+def put_in_place(table: DataFrame, fed: DataFrame, dataset: str) -> DataFrame:
+    """The table with each record in ``fed`` (one row per key) put in place of its stored versions.
 
     Rows whose key never appears in the feed are kept once each.
     """
     schema = schemas.DATASET_SCHEMAS[dataset]
     key = schemas.DATASET_KEYS[dataset]
-    fed = latest_feed_versions(pages, dataset)
-    kept = table.select(*schema.names).distinct().join(fed.select(key), key, "left_anti")
-    return fed.unionByName(kept.select(*schema.names))
+    kept = table.select(*schema.names).join(fed.select(key), key, "left_anti")
+    return fed.unionByName(kept.select(*schema.names).distinct())
+
+
+def _parsed_feed(spark: SparkSession, pages: DataFrame, dataset: str, quarantine: str | None) -> DataFrame:
+    """All records of the feed, parsed once into a staged table; rejects go to the quarantine."""
+    records = explode_records(pages_in_window(pages, dataset))
+    staged = _stage(spark, conform_records(records, schemas.DATASET_SCHEMAS[dataset]), f"{dataset}-merge-staging")
+    if quarantine is not None:
+        rejected(staged).write.mode("append").partitionBy("request_day").parquet(quarantine)
+    return staged
 
 
 def upsert_feed(
@@ -320,18 +380,59 @@ def upsert_feed(
 ) -> DataFrame:
     """Writes the merged table to ``target`` (partitioned by day) and reads it back."""
     schema = schemas.DATASET_SCHEMAS[dataset]
-    write_new_table(merge_latest(table, pages, dataset), target)
-    if quarantine is not None:
-        rejects = rejected(conform_records(explode_records(pages_in_window(pages, dataset)), schema))
-        quarantine_rejects(spark, rejects, quarantine)
+    fed = latest_versions(_parsed_feed(spark, pages, dataset, quarantine), dataset)
+    write_new_table(put_in_place(table, fed, dataset), target)
     return read_warehouse(spark, target, schema)
 
 
+def merge_changed_days(
+    spark: SparkSession, pages: DataFrame, dataset: str, target: str, quarantine: str | None = None
+) -> DataFrame:
+    """Merges the latest feed versions into the stored table, writing only the days whose rows change.
+
+    Returns one row per changed day: its rows before and after, and the distinct
+    rows that it gained and lost.  Rows without a date are a day of their own.
+    Running it again over the same feed changes and reports nothing.
+    """
+    schema = schemas.DATASET_SCHEMAS[dataset]
+    fed = _stage(spark, latest_versions(_parsed_feed(spark, pages, dataset, quarantine), dataset), f"{dataset}-fed")
+    stored = read_warehouse(spark, target, schema)
+    before = stored.withColumns({"_before": F.lit(1), "_after": F.lit(0)})
+    after = put_in_place(stored, fed, dataset).withColumns({"_before": F.lit(0), "_after": F.lit(1)})
+    copies = before.unionByName(after).groupBy(*schema.names).agg(F.sum("_before").alias("_b"), F.sum("_after").alias("_a"))
+    changes = copies.groupBy("crash_date").agg(
+        F.sum("_b").alias("rows_before"),
+        F.sum("_a").alias("rows_after"),
+        F.count_if(F.col("_b") == 0).alias("added"),
+        F.count_if(F.col("_a") == 0).alias("removed"),
+        F.bool_or(F.col("_a") != F.col("_b")).alias("_changed"),
+    )
+    changes = _stage(spark, changes.where("_changed").drop("_changed"), f"{dataset}-changes")
+
+    def of_changed_days(rows: DataFrame) -> DataFrame:
+        days = changes.select(F.col("crash_date").alias("_day"))
+        return rows.join(days, F.col("crash_date").eqNullSafe(F.col("_day")), "left_semi")
+
+    # A stored row whose record moved to another day is dropped by its key, so the key list stays whole.
+    kept = of_changed_days(stored).join(fed.select(schemas.DATASET_KEYS[dataset]), schemas.DATASET_KEYS[dataset], "left_anti")
+    merged = of_changed_days(fed).unionByName(kept.select(*schema.names).distinct())
+    overwrite_days(_stage(spark, merged, f"{dataset}-changed-days"), target)
+    clear_days(spark, target, schema, [r[0] for r in changes.where("rows_after = 0").select("crash_date").collect()])
+    return changes
+
+
 def run_feed_records(
-    spark: SparkSession, base: str, dataset: str = "crashes", first=FEED_FIRST_DAY, last=FEED_LAST_DAY
+    spark: SparkSession,
+    base: str,
+    dataset: str = "crashes",
+    first=FEED_FIRST_DAY,
+    last=FEED_LAST_DAY,
+    failures: str | None = None,
 ) -> DataFrame:
-    """Records of the stored feed pages."""
-    return feed_records(read_feed_pages(spark, base), dataset, first, last)
+    """Records of the stored feed pages; pages that brought an error go to a table of failures."""
+    pages = read_feed_pages(spark, base)
+    failed_pages(pages, dataset, first, last).write.mode("append").parquet(failures or fresh_path(spark, "failed-pages"))
+    return feed_records(pages, dataset, first, last)
 
 
 def run_conform_feed_records(spark: SparkSession, base: str, first=FEED_FIRST_DAY, last=FEED_LAST_DAY) -> DataFrame:
@@ -374,18 +475,29 @@ def run_late_feed_records(spark: SparkSession, base: str) -> DataFrame:
     return late_feed_records(read_feed_pages(spark, base))
 
 
+def run_arrival_delays(spark: SparkSession, base: str) -> DataFrame:
+    """How long the records of the stored feed pages took to arrive."""
+    return arrival_delays(read_feed_pages(spark, base))
+
+
 def run_revised_feed_crashes(spark: SparkSession, base: str) -> DataFrame:
     """Collisions revised between fetches."""
     return revised_feed_crashes(read_feed_pages(spark, base))
 
 
 def run_ingest_lagged_day(
-    spark: SparkSession, base: str, today=INGEST_TODAY, target: str | None = None, quarantine: str | None = None
+    spark: SparkSession,
+    base: str,
+    today=INGEST_TODAY,
+    target: str | None = None,
+    quarantine: str | None = None,
+    log: str | None = None,
 ) -> DataFrame:
     """The daily person load into a new collisions table; returns the table read back."""
     target = target or fresh_path(spark, "collisions")
     quarantine = quarantine or fresh_path(spark, "collisions-rejects")
-    ingest_lagged_day(spark, read_feed_pages(spark, base), target, today, quarantine=quarantine)
+    log = log or fresh_path(spark, "load-log")
+    ingest_lagged_day(spark, read_feed_pages(spark, base), target, today, quarantine=quarantine, log=log)
     return read_warehouse(spark, target, schemas.PERSON)
 
 
@@ -549,6 +661,20 @@ FROM plan LEFT JOIN latest l ON plan.dataset = l.dataset AND plan.request_day =
 WHERE l.latest_ok IS NULL OR NOT l.latest_ok
 """
 
+# Records by the days they took to arrive, from successful fetches only.
+ARRIVAL_DELAYS_SQL = f"""
+WITH good AS (SELECT p.* FROM feed_pages p JOIN ({_fetches_sql("SELECT * FROM feed_pages")}) f
+              ON p.dataset = f.dataset AND p.request_day = f.request_day
+             AND CAST(timezone('UTC', p.fetched_at) AS DATE) = f.fetch_day WHERE f.ok),
+first AS (SELECT dataset, request_day, min(CAST(timezone('UTC', fetched_at) AS DATE)) - request_day AS delay_days,
+                 CASE WHEN dataset = 'crashes' THEN rec->>'collision_id' ELSE rec->>'unique_id' END AS id
+          FROM ({_records_sql("SELECT * FROM good")}) GROUP BY dataset, request_day, id)
+SELECT dataset, CAST(delay_days AS INTEGER) AS delay_days, records,
+       CAST(sum(records) OVER (PARTITION BY dataset ORDER BY delay_days) AS BIGINT) AS arrived,
+       sum(records) OVER (PARTITION BY dataset ORDER BY delay_days) / sum(records) OVER (PARTITION BY dataset) AS share
+FROM (SELECT dataset, delay_days, count(*) AS records FROM first WHERE id IS NOT NULL GROUP BY dataset, delay_days)
+"""
+
 # Records missing from a day's first successful fetch and delivered later.
 LATE_FEED_RECORDS_SQL = f"""
 WITH f AS ({_fetches_sql("SELECT * FROM feed_pages")}),

@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 from crashcast import schemas
 from crashcast.functions.dates import request_date
 from crashcast.operators.dedupe import distinct_rows, first_delivery, latest_forecast_per_day
-from crashcast.operators.quality import duplicate_forecast_days, reloaded_days, series_profile, unmatched_people
+from crashcast.operators.quality import (
+    casualty_mismatches,
+    duplicate_forecast_days,
+    reloaded_days,
+    series_profile,
+    unmatched_people,
+)
 from crashcast.operators.ranking import earliest_rows, latest_rows
 from crashcast.session import fresh_path
 from crashcast.sources.tables import read_table
@@ -65,6 +71,11 @@ def run_unmatched_people(spark: SparkSession, base: str) -> DataFrame:
     return unmatched_people(read_table(spark, base, "person"), read_table(spark, base, "crashes"))
 
 
+def run_casualty_mismatches(spark: SparkSession, base: str) -> DataFrame:
+    """Collisions whose casualty counts disagree with the person table."""
+    return casualty_mismatches(read_table(spark, base, "crashes"), read_table(spark, base, "person"))
+
+
 def run_duplicate_forecast_days(spark: SparkSession, base: str) -> DataFrame:
     """Forecast days published more than once."""
     return duplicate_forecast_days(read_table(spark, base, "predictions"))
@@ -123,6 +134,17 @@ FROM copies GROUP BY crash_date HAVING max(n) > 1
     "ALL_COLUMNS_PLACEHOLDER", ", ".join(schemas.CRASHES.names)
 )
 
+# Collisions whose casualty counts differ from those of their person rows.
+CASUALTY_MISMATCHES_SQL = """
+SELECT c.collision_id, c.crash_date, c.number_of_persons_injured, p.injured_people,
+       c.number_of_persons_killed, p.killed_people
+FROM (SELECT DISTINCT * FROM crashes) c
+JOIN (SELECT collision_id, count(*) FILTER (WHERE person_injury = 'Injured') AS injured_people,
+             count(*) FILTER (WHERE person_injury = 'Killed') AS killed_people
+      FROM (SELECT DISTINCT * FROM person) GROUP BY collision_id) p ON c.collision_id = p.collision_id
+WHERE c.number_of_persons_injured <> p.injured_people OR c.number_of_persons_killed <> p.killed_people
+"""
+
 # Person rows without their collision on that day.
 UNMATCHED_PEOPLE_SQL = """
 SELECT p.crash_date, count(*) AS people, count(DISTINCT p.collision_id) AS collisions

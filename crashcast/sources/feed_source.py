@@ -4,21 +4,26 @@
 the landed feed table, ``(dataset, request_day, page, fetched_at, status,
 body)``, so the same conform / load jobs run on it.  Each requested day is an
 input partition; an executor fetches that day's pages, asking for
-``page_size`` records at a time until a short page or an error.  Nothing is
-parsed here: bodies are kept as text and typed later by the conform step.
+``page_size`` records at a time until an empty page or an error; a server may
+send fewer than asked for.  All pages of a day carry the time its fetch began,
+so a fetch across midnight stays one fetch.  A page without a complete answer
+(no connection, a timeout, a body that is no JSON array) has status 0 and makes
+the fetch a failed one.  Bodies are kept as text and typed by the conform step.
 
 Transports:
 
 * ``http``: ``GET {url}?$where=crash_date='{day}T00:00:00'&$limit=..&$offset=..`` with
   optional basic authentication (``user`` / ``password`` options);
 * ``files``: responses stored as ``{url}/{dataset}/{YYYY-MM-DD}/page-{n}.json``
-  (used to replay captured responses); a missing page file answers 404.
+  (used to replay captured responses), in a folder that all executors see; a
+  day without a first page file answers 404.
 """
 
 from __future__ import annotations
 
 import base64
 import datetime as dt
+import http.client
 import json
 import os
 import urllib.error
@@ -35,6 +40,8 @@ from crashcast.session import ship_package
 
 FORMAT = "collision_feed"
 DEFAULT_PAGE_SIZE = 50000
+# Status of a page for which no complete answer came.
+NO_ANSWER = 0
 
 
 class DayPartition(InputPartition):
@@ -59,16 +66,27 @@ def _fetch_http(options: dict, day: str, offset: int, limit: int) -> tuple[int,
             return response.status, response.read().decode("utf-8")
     except urllib.error.HTTPError as exc:
         return exc.code, exc.read().decode("utf-8", "replace")
+    except (OSError, http.client.HTTPException, UnicodeDecodeError) as exc:
+        return NO_ANSWER, str(exc)
 
 
 def _fetch_files(options: dict, dataset: str, day: str, page: int) -> tuple[int, str]:
     path = os.path.join(options["url"], dataset, day, f"page-{page}.json")
     if not os.path.exists(path):
-        return 404, "Not Found"
+        return (200, "[]") if page else (404, "Not Found")
     with open(path, encoding="utf-8") as handle:
         return 200, handle.read()
 
 
+def _record_count(body: str) -> int | None:
+    """Number of records in a page; None if the body is no JSON array."""
+    try:
+        records = json.loads(body)
+    except ValueError:
+        return None
+    return len(records) if isinstance(records, list) else None
+
+
 class FeedReader(DataSourceReader):
     def __init__(self, options: dict):
         self.options = dict(options)
@@ -86,23 +104,22 @@ class FeedReader(DataSourceReader):
 
     def read(self, partition: DayPartition):
         day = dt.date.fromisoformat(partition.day)
-        page = 0
+        fetched = dt.datetime.now(dt.timezone.utc)
+        page = offset = 0
         while True:
             if self.transport == "files":
                 status, body = _fetch_files(self.options, self.dataset, partition.day, page)
             else:
-                status, body = _fetch_http(self.options, partition.day, page * self.page_size, self.page_size)
-            fetched = dt.datetime.now(dt.timezone.utc)
-            yield (self.dataset, day, page, fetched, status, body)
-            if status != 200:
-                return
-            try:
-                records = json.loads(body)
-            except ValueError:
-                return
-            if not isinstance(records, list) or len(records) < self.page_size:
+                status, body = _fetch_http(self.options, partition.day, offset, self.page_size)
+            records = _record_count(body) if status == 200 else None
+            if status == 200 and records is None:
+                status = NO_ANSWER
+            if page == 0 or records != 0:
+                yield (self.dataset, day, page, fetched, status, body)
+            if not records:
                 return
             page += 1
+            offset += records
 
 
 class FeedDataSource(DataSource):

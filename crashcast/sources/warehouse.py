@@ -64,16 +64,17 @@ def clear_days(
     spark: SparkSession,
     path: str,
     schema: T.StructType,
-    days: Iterable[dt.date],
+    days: Iterable[dt.date | None],
     partition_col: str = PARTITION_COLUMN,
 ) -> None:
     """Removes every row of the given days from the table at ``path``.
 
     Each day is cleared with an empty static ``INSERT OVERWRITE ... PARTITION``
     on a temporary external table over the path, so Spark itself drops the
-    day's files.  Days with no rows are left as they are.
+    day's files.  Days with no rows are left as they are; None is the day of
+    rows without a date.
     """
-    days = sorted(set(days))
+    days = set(days)
     if not days:
         return
     name = f"crashcast_clear_{uuid.uuid4().hex}"
@@ -87,8 +88,9 @@ def clear_days(
     )
     try:
         for day in days:
+            value = "NULL" if day is None else f"DATE '{day.isoformat()}'"
             spark.sql(
-                f"INSERT OVERWRITE TABLE {name} PARTITION (`{partition_col}` = DATE '{day.isoformat()}') "
+                f"INSERT OVERWRITE TABLE {name} PARTITION (`{partition_col}` = {value}) "
                 f"SELECT {empty} WHERE false"
             )
     finally:

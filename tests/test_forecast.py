@@ -47,7 +47,8 @@ def test_l1_solver_matches_proximal_gradient():
     pen = np.zeros(20, dtype=bool)
     pen[4:15] = True
     lam = 4.0
-    got = solve_l1_qp(q, c, pen, lam)
+    got, optimal = solve_l1_qp(q, c, pen, lam)
+    assert optimal
     z = np.zeros(20)
     step = 1.0 / np.linalg.eigvalsh(q).max()
     for _ in range(50000):

@@ -27,6 +27,7 @@ CASES = [
     (daily.run_zip_daily_counts, daily.ZIP_DAILY_COUNTS_SQL),
     (quality.run_reloaded_days, quality.RELOADED_DAYS_SQL),
     (quality.run_unmatched_people, quality.UNMATCHED_PEOPLE_SQL),
+    (quality.run_casualty_mismatches, quality.CASUALTY_MISMATCHES_SQL),
     (quality.run_duplicate_forecast_days, quality.DUPLICATE_FORECAST_DAYS_SQL),
     (quality.run_load_predictions, quality.LOAD_PREDICTIONS_SQL),
     (quality.run_series_profile, quality.SERIES_PROFILE_SQL),
@@ -44,6 +45,7 @@ CASES = [
     (ingest.run_load_report, ingest.LOAD_REPORT_SQL),
     (ingest.run_fetch_failures, ingest.FETCH_FAILURES_SQL),
     (ingest.run_late_feed_records, ingest.LATE_FEED_RECORDS_SQL),
+    (ingest.run_arrival_delays, ingest.ARRIVAL_DELAYS_SQL),
     (ingest.run_revised_feed_crashes, ingest.REVISED_FEED_CRASHES_SQL),
     (ingest.run_ingest_lagged_day, ingest.INGEST_LAGGED_DAY_SQL),
     (stream_ingest.run_ingest_feed_stream, ingest.INGEST_FEED_STREAM_SQL),
