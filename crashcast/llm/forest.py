@@ -18,8 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashcast.llm.components import components
-from crashcast.llm.staging import Staging
-from crashcast.session import ship_package
+from crashcast.llm.staging import Staging, prepare_workers
 from crashcast.sources.tables import read_table
 
 COSINE = 0.9
@@ -140,7 +139,7 @@ def link_embeddings(vectors: DataFrame, cosine: float = COSINE, trees: int = TRE
     other.  vec_id must be unique; other columns are not read.
     """
     spark = vectors.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     stage = Staging(spark, "forest")
     usable = F.coalesce(
         F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))

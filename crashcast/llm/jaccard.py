@@ -22,8 +22,7 @@ from pyspark.sql import functions as F
 
 from crashcast.llm.components import components
 from crashcast.llm.shingles import shingle_sets
-from crashcast.llm.staging import Staging, other_columns
-from crashcast.session import ship_package
+from crashcast.llm.staging import Staging, forget_models, other_columns, prepare_workers
 from crashcast.sources.tables import read_table
 
 #: Similarity from which documents link, in percent.
@@ -49,6 +48,7 @@ def _frequent_shingles(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        forget_models()
         for batch in batches:
             sets = [s for s in shingle_sets(_texts(batch["text"])) if len(s)]
             if sets:
@@ -106,7 +106,7 @@ def link_documents(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     Repeated rows are returned each.  Other columns are not read.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     stage = Staging(spark, "jaccard")
     docs = docs.select("doc_id", "text", F.xxhash64("text").alias("row"))
     frequent = spark.sparkContext.broadcast(_frequent_shingles(docs))

@@ -18,8 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashcast.llm.staging import other_columns
-from crashcast.session import ship_package
+from crashcast.llm.staging import other_columns, one_per_worker, prepare_workers
 from crashcast.sources.tables import read_table
 
 #: The sample to learn from: documents per language, and characters taken from each.
@@ -153,7 +152,7 @@ class Parser:
         return names, scores
 
 
-@lru_cache(2)
+@one_per_worker
 def _parser(samples: tuple[tuple[str, str], ...]) -> Parser:
     return Parser(samples)
 
@@ -200,7 +199,7 @@ def identify_languages(docs: DataFrame) -> DataFrame:
 
     Learns from the labelled documents that are not held out.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     samples = learn(docs.where(~held_out()))
     kept = other_columns(docs, "held_out", "lang_pred", "score")
     found = docs.select(*kept, held_out().alias("held_out"), language_of(samples).alias("__found"))

@@ -15,7 +15,6 @@ import math
 import os
 import re
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import count
 
 import numpy as np
@@ -24,8 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashcast.llm.hashing import range_hash, running_hash, spread
-from crashcast.llm.staging import other_columns
-from crashcast.session import ship_package
+from crashcast.llm.staging import other_columns, one_per_worker, prepare_workers
 from crashcast.sources.tables import read_table
 
 MODEL = "piece_bpe_32k.model"
@@ -287,7 +285,7 @@ def apply_edits(pieces: list[int], edits: list[dict]) -> list[int]:
     return out
 
 
-@lru_cache(1)
+@one_per_worker
 def _segmenter(model: bytes, n_best: int) -> Segmenter:
     return Segmenter.from_model(model, n_best)
 
@@ -297,7 +295,7 @@ def encode_pieces(docs: DataFrame, model: bytes, n_best: int = N_BEST) -> DataFr
 
     An empty text is encoded as its leading space; a null text has nulls.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)  # one model file, of fixed size
 
     @F.pandas_udf(RESULT)
@@ -313,7 +311,7 @@ def encode_pieces(docs: DataFrame, model: bytes, n_best: int = N_BEST) -> DataFr
 
 def decode_pieces(encoded: DataFrame, model: bytes) -> DataFrame:
     """Adds ``text`` again from ``pieces``; null for null."""
-    ship_package(encoded.sparkSession)
+    prepare_workers(encoded.sparkSession)
     shared = encoded.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("string")

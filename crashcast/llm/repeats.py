@@ -21,8 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crashcast.llm import hashing
-from crashcast.llm.staging import Staging
-from crashcast.session import ship_package
+from crashcast.llm.staging import Staging, prepare_workers
 from crashcast.sources.tables import read_table
 
 LENGTH = 200
@@ -220,7 +219,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     empty; repeated rows are copies of each other.  Other columns are not read.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     stage = Staging(spark, "repeats")
     text = F.coalesce(F.col("text"), F.lit(""))
     docs = docs.select("doc_id", text.alias("text"), F.xxhash64(text).alias("key"))

@@ -1,10 +1,62 @@
-"""Tables that one job writes for itself in the shared work folder, and drops again."""
+"""What text-corpus jobs need around their own work: staged tables, and Python workers with bounded batches."""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 
-from crashcast.session import fresh_path
+from crashcast.session import fresh_path, ship_package
+
+#: Most bytes of rows that a Python worker gets at once; a single longer row still comes whole.
+BATCH_BYTES = "8m"
+
+
+def prepare_workers(spark: SparkSession) -> None:
+    """Makes this package known to Python workers and bounds their batches by bytes.
+
+    Texts differ in length by orders of magnitude, so a number of rows is no
+    bound on memory.  The setting stays with the session, because results are
+    computed after the function that describes them has returned.
+    """
+    ship_package(spark)
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+
+
+_models: dict[tuple, object] = {}
+
+
+def forget_models() -> None:
+    """Frees the model that this Python worker keeps; workers outlive the jobs they serve."""
+    _models.clear()
+
+
+def one_per_worker(build: Callable) -> Callable:
+    """Remembers what ``build`` returned last; a worker keeps one model, whichever function built it."""
+
+    @wraps(build)
+    def get(*args):
+        key = (build.__module__, build.__qualname__, *args)
+        if key not in _models:
+            forget_models()
+            _models[key] = build(*args)
+        return _models[key]
+
+    return get
+
+
+@contextmanager
+def _shuffles_freed(spark: SparkSession) -> Iterator[None]:
+    """Shuffle files of a query run inside are deleted when it ends, not at some later garbage collection."""
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
 
 
 class Staging:
@@ -23,7 +75,8 @@ class Staging:
 
     def put(self, name: str, df: DataFrame) -> DataFrame:
         """Writes ``df`` and returns the written table."""
-        df.write.parquet(self.path(name))
+        with _shuffles_freed(self.spark):
+            df.write.parquet(self.path(name))
         return self.spark.read.schema(df.schema).parquet(self.path(name))
 
     def drop(self, *names: str) -> None:

@@ -11,15 +11,13 @@ from __future__ import annotations
 
 import base64
 import os
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashcast.llm.staging import other_columns
-from crashcast.session import ship_package
+from crashcast.llm.staging import other_columns, one_per_worker, prepare_workers
 from crashcast.sources.tables import read_table
 
 #: How byte-level vocabularies of this family split text before merging.
@@ -51,7 +49,7 @@ class Encoder:
         return np.cumsum(self.lengths[np.array(self.encoding.encode_ordinary(text), np.int64)])
 
 
-@lru_cache(1)
+@one_per_worker
 def _encoder(lines: bytes) -> Encoder:
     return Encoder(lines)
 
@@ -84,7 +82,7 @@ def count_section_tokens(docs: DataFrame, ranks: bytes, separator: str = "\n") -
     one section without tokens.  Columns of these names are replaced.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     shared = spark.sparkContext.broadcast(ranks)  # one vocabulary file, of fixed size
     mark = ord(separator)
 
