@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 
 #: Largest number of bytes hashed in one pass; a single longer text is still hashed whole.
-PASS_BYTES = 1_000_000
+PASS_BYTES = 250_000
 
 BASE = np.uint64(0x9E3779B97F4A7C15)
 BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 2**64))

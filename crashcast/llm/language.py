@@ -10,6 +10,7 @@ and many pieces of text walk through it at once, one symbol per step.
 from __future__ import annotations
 
 import math
+from array import array
 from collections import Counter
 from functools import lru_cache
 
@@ -27,7 +28,7 @@ SAMPLE_DOCS, SAMPLE_CHARS = 250, 250
 OTHER, GAP, PAD, SYMBOLS = 61, 62, 63, 64
 #: Texts are walked in parallel pieces of this many symbols; parsing starts anew at each.
 PIECE = 512
-PASS_CHARS = 2_000_000
+PASS_CHARS = 500_000
 NEW_PHRASE = 1 << 30
 
 UNKNOWN = "und"
@@ -42,34 +43,37 @@ def _points(texts: list[str]) -> np.ndarray:
     return np.frombuffer("".join(texts).encode("utf-32-le", "surrogatepass"), np.uint32)
 
 
-def suffix_automaton(symbols: list[int]) -> list[dict[int, int]]:
-    """Transitions of the automaton that accepts every substring of ``symbols``; state 0 is the start."""
-    moves: list[dict[int, int]] = [{}]
-    link, length, last = [-1], [0], 0
+def suffix_automaton(symbols: list[int]) -> np.ndarray:
+    """Transitions (state x symbol) of the automaton that accepts every substring of ``symbols``.
+
+    State 0 is the start; nothing leads back to it, so 0 also stands for no transition.
+    """
+    none = array("i", bytes(4 * SYMBOLS))
+    moves, link, length, last = none[:], [-1], [0], 0
     for c in symbols:
-        new = len(moves)
-        moves.append({})
+        new = len(link)
+        moves.extend(none)
         length.append(length[last] + 1)
         link.append(0)
         p = last
-        while p >= 0 and c not in moves[p]:
-            moves[p][c] = new
+        while p >= 0 and not moves[p * SYMBOLS + c]:
+            moves[p * SYMBOLS + c] = new
             p = link[p]
         if p >= 0:
-            q = moves[p][c]
+            q = moves[p * SYMBOLS + c]
             if length[q] == length[p] + 1:
                 link[new] = q
             else:
-                copy = len(moves)
-                moves.append(dict(moves[q]))
+                copy = len(link)
+                moves.extend(moves[q * SYMBOLS : (q + 1) * SYMBOLS])
                 length.append(length[p] + 1)
                 link.append(link[q])
-                while p >= 0 and moves[p].get(c) == q:
-                    moves[p][c] = copy
+                while p >= 0 and moves[p * SYMBOLS + c] == q:
+                    moves[p * SYMBOLS + c] = copy
                     p = link[p]
                 link[q] = link[new] = copy
         last = new
-    return moves
+    return np.frombuffer(moves, np.int32).reshape(-1, SYMBOLS)
 
 
 class Parser:
@@ -81,24 +85,23 @@ class Parser:
         self.symbol = np.where(_letters(), OTHER, GAP).astype(np.uint8)
         for i, (c, _) in enumerate(common):
             self.symbol[ord(c)] = i
-        tables, self.start, self.bits, offset = [], [], [], 0
-        for _, text in samples:
-            symbols = self._symbols(_points([text.lower()]))[0]
+        sampled = [self._symbols(_points([text.lower()]))[0] for _, text in samples]
+        self.bits = [math.log2(len(symbols) + 2) for symbols in sampled]
+        # The tables are most of a worker's memory, so they are filled in place; n symbols make up to 2 n + 1 states.
+        table = np.empty((sum(2 * len(symbols) + 2 for symbols in sampled), SYMBOLS), np.int32)
+        self.start, offset = [], 0
+        for symbols in sampled:
             moves = suffix_automaton(symbols.tolist())
             # One more state follows a symbol that the sample lacks: whatever comes next is a new phrase.
-            table = np.full((len(moves) + 1, SYMBOLS), len(moves), np.int64)
-            for c, to in moves[0].items():
-                table[:, c] = to
-            table = (table + offset) * SYMBOLS + NEW_PHRASE
-            for state, out in enumerate(moves):
-                for c, to in out.items():
-                    table[state, c] = (to + offset) * SYMBOLS
-            table[:, PAD] = (np.arange(len(table)) + offset) * SYMBOLS
-            tables.append(table.astype(np.int32))
+            end = offset + len(moves)
+            begin = np.where(moves[0] > 0, moves[0] + offset, end) * SYMBOLS + NEW_PHRASE
+            table[offset:end] = (moves + offset) * SYMBOLS
+            np.copyto(table[offset:end], begin, where=moves == 0)
+            table[end] = begin
             self.start.append(offset * SYMBOLS)
-            self.bits.append(math.log2(len(symbols) + 2))
-            offset += len(table)
-        self.table = np.concatenate(tables).ravel() if tables else np.zeros(0, np.int32)
+            offset = end + 1
+        table[:offset, PAD] = np.arange(offset) * SYMBOLS
+        self.table = table[:offset].ravel()
 
     def _symbols(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Symbols with runs of gaps shortened to one, and which of the points they stand for."""
