@@ -295,6 +295,50 @@ def arrival_delays(pages: DataFrame) -> DataFrame:
     return delays.select("dataset", "delay_days", "records", arrived, share)
 
 
+def reconcile_feed_days(pages: DataFrame, table: DataFrame, dataset: str) -> DataFrame:
+    """Per day, how a warehouse table differs from the day's latest successful fetch.
+
+    Of the ids in the feed's accepted records, ``missing`` are nowhere in the
+    table and ``changed`` have other rows there; ``surplus`` are ids that the
+    table has on that day and the feed has not.  Repeated rows change nothing.
+    """
+    names, key = schemas.DATASET_SCHEMAS[dataset].names, schemas.DATASET_KEYS[dataset]
+    # A struct equals another if all fields do, NULLs included, so whole rows can be joined on.
+    row, known = F.struct(*names).alias("_row"), F.col(key).isNotNull()
+    pages = pages_in_window(pages, dataset)
+    outcomes = fetch_outcomes(pages)
+    conformed = _stage(pages.sparkSession, _chosen_records(pages, dataset, outcomes), f"{dataset}-reconcile-staging")
+    fed = conformed.where((F.size(FAILED) == 0) & known).select("request_day", F.col(key).alias("_id"), row).distinct()
+    stored = table.where(known).select(F.col(key).alias("_id"), row).distinct()
+    found = stored.withColumn("_found", F.lit(1))
+    versions = stored.groupBy("_id").agg(F.count(F.lit(1)).alias("_stored"))
+    ids = (
+        fed.join(found, ["_id", "_row"], "left")
+        .groupBy("request_day", "_id")
+        .agg(F.count(F.lit(1)).alias("_fed"), F.count("_found").alias("_same"))
+        .join(versions, "_id", "left")
+    )
+    differs = (F.col("_same") != F.col("_fed")) | (F.col("_same") != F.col("_stored"))
+    per_day = ids.groupBy("request_day").agg(
+        F.count(F.lit(1)).alias("feed_records"),
+        F.count_if(F.col("_stored").isNull()).alias("missing"),
+        F.count_if(F.col("_stored").isNotNull() & differs).alias("changed"),
+    )
+    on_day = table.where(known).select(F.col("crash_date").alias("request_day"), F.col(key).alias("_id")).distinct()
+    surplus = (
+        on_day.join(fed.select("request_day", "_id"), ["request_day", "_id"], "left_anti")
+        .groupBy("request_day")
+        .agg(F.count(F.lit(1)).alias("surplus"))
+    )
+    days = outcomes.where("succeeded").select("dataset", "request_day").distinct()
+    counts = [F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("feed_records", "missing", "changed", "surplus")]
+    return (
+        days.join(per_day, "request_day", "left")
+        .join(surplus, "request_day", "left")
+        .select("dataset", "request_day", *counts)
+    )
+
+
 def late_feed_records(pages: DataFrame) -> DataFrame:
     """Records missing from a day's first successful fetch but delivered by a later one."""
     outcomes = fetch_outcomes(pages).where("succeeded")
@@ -480,6 +524,13 @@ def run_arrival_delays(spark: SparkSession, base: str) -> DataFrame:
     return arrival_delays(read_feed_pages(spark, base))
 
 
+def run_reconcile_feed_days(spark: SparkSession, base: str) -> DataFrame:
+    """Both stored tables against the stored feed."""
+    pages = read_feed_pages(spark, base)
+    crashes, person = (reconcile_feed_days(pages, read_table(spark, base, d), d) for d in ("crashes", "person"))
+    return crashes.union(person)
+
+
 def run_revised_feed_crashes(spark: SparkSession, base: str) -> DataFrame:
     """Collisions revised between fetches."""
     return revised_feed_crashes(read_feed_pages(spark, base))
@@ -692,6 +743,34 @@ WHERE r.record_id IS NOT NULL
 GROUP BY r.dataset, r.request_day, r.record_id, o.first_day HAVING NOT bool_or(r.fetch_day = o.first_day)
 """
 
+def _reconcile_sql(dataset: str) -> str:
+    columns = ", ".join(schemas.DATASET_SCHEMAS[dataset].names)
+    key, pages = schemas.DATASET_KEYS[dataset], _window_sql(dataset)
+    return f"""
+SELECT d.dataset, d.request_day, count(f.id) AS feed_records, count(f.id) FILTER (WHERE t.versions IS NULL) AS missing,
+       count(f.id) FILTER (WHERE t.versions <> f.versions) AS changed,
+       (SELECT count(DISTINCT {key}) FROM {dataset} s WHERE s.crash_date = d.request_day AND s.{key} NOT IN
+          (SELECT id FROM fed_{dataset} x WHERE x.request_day = d.request_day)) AS surplus
+FROM (SELECT DISTINCT dataset, request_day FROM ({_fetches_sql(pages)}) WHERE ok) d
+LEFT JOIN fed_{dataset} f ON f.request_day = d.request_day
+LEFT JOIN (SELECT {key} AS id, list_sort(list(DISTINCT CAST(row({columns}) AS VARCHAR))) AS versions
+           FROM {dataset} GROUP BY 1) t ON t.id = f.id
+GROUP BY 1, 2"""
+
+
+def _fed_sql(dataset: str) -> str:
+    columns = ", ".join(schemas.DATASET_SCHEMAS[dataset].names)
+    key, pages = schemas.DATASET_KEYS[dataset], _chosen_pages_sql(_window_sql(dataset))
+    return f"""fed_{dataset} AS MATERIALIZED (
+SELECT request_day, {key} AS id, list_sort(list(DISTINCT CAST(row({columns}) AS VARCHAR))) AS versions
+FROM ({_conformed_sql(pages, dataset)}) WHERE len(failed_columns) = 0 AND {key} IS NOT NULL GROUP BY 1, 2)"""
+
+
+# Differences between the tables and the latest successful fetch of each day.
+RECONCILE_FEED_DAYS_SQL = (
+    f"WITH {_fed_sql('crashes')}, {_fed_sql('person')} {_reconcile_sql('crashes')} UNION ALL {_reconcile_sql('person')}"
+)
+
 # Collisions with two or more distinct accepted versions in the feed.
 REVISED_FEED_CRASHES_SQL = f"""
 WITH c AS (SELECT * FROM ({_conformed_sql(_window_sql("crashes"), "crashes")})

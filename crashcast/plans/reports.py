@@ -134,6 +134,28 @@ def daily_severity_counts(crashes: DataFrame, start: dt.date | str, end: dt.date
     ).agg(F.count(F.lit(1)).alias("crashes"))
 
 
+def crash_density_map(crashes: DataFrame, person: DataFrame, start: dt.date | str, end: dt.date | str) -> DataFrame:
+    """Distinct collisions and people involved per map cell of 0.01 by 0.01 degrees over [start, end].
+
+    A cell is named by its lower corner.  Coordinates are rounded down as the
+    decimal numbers they are shown as, so 41.36 lies in cell 41.36.
+    """
+    cell = [
+        F.floor(F.col(c).cast("decimal(30,15)"), F.lit(2)).cast("double").alias(f"cell_{c}") for c in ("latitude", "longitude")
+    ]
+    located = with_location(in_date_range(crashes, start, end)).where(F.col("longitude").isNotNull())
+    located = located.select(*cell, "collision_id", "crash_date").distinct()
+    heads = people_per_crash_day(in_date_range(person, start, end))
+    return (
+        located.join(heads, ["collision_id", "crash_date"], "left")
+        .groupBy("cell_latitude", "cell_longitude")
+        .agg(
+            F.count_distinct("collision_id").alias("crashes"),
+            F.coalesce(F.sum("people_involved"), F.lit(0)).cast("long").alias("people_involved"),
+        )
+    )
+
+
 def residual_report(forecast: DataFrame, crashes: DataFrame, last_n: int | None = None) -> DataFrame:
     """Forecast against actual daily collision rows with forecast minus actual.
 
@@ -231,6 +253,13 @@ def run_daily_severity_counts(
     return daily_severity_counts(read_table(spark, base, "crashes"), start, end)
 
 
+def run_crash_density_map(
+    spark: SparkSession, base: str, start: dt.date | str = REPORT_START, end: dt.date | str = REPORT_END
+) -> DataFrame:
+    """Map cells of the stored crashes and person tables."""
+    return crash_density_map(read_table(spark, base, "crashes"), read_table(spark, base, "person"), start, end)
+
+
 def run_residual_report(spark: SparkSession, base: str, last_n: int | None = None) -> DataFrame:
     """Published forecasts against actual daily rows."""
     return residual_report(read_table(spark, base, "predictions"), read_table(spark, base, "crashes"), last_n)
@@ -328,6 +357,19 @@ WHERE crash_date BETWEEN {_S} AND {_E} AND latitude IS NOT NULL AND latitude <>
 GROUP BY 1, 2
 """
 
+# Collisions and people per map cell over the default range.
+CRASH_DENSITY_MAP_SQL = f"""
+WITH located AS (SELECT DISTINCT
+                        CAST(floor(CAST(CAST(latitude AS VARCHAR) AS DECIMAL(30, 15)) * 100) / 100 AS DOUBLE) AS cell_latitude,
+                        CAST(floor(CAST(CAST(longitude AS VARCHAR) AS DECIMAL(30, 15)) * 100) / 100 AS DOUBLE) AS cell_longitude,
+                        collision_id, crash_date
+                 FROM crashes
+                 WHERE crash_date BETWEEN {_S} AND {_E} AND latitude <> 0 AND longitude IS NOT NULL)
+SELECT cell_latitude, cell_longitude, count(DISTINCT l.collision_id) AS crashes, count(p.crash_date) AS people_involved
+FROM located l LEFT JOIN person p ON p.collision_id = l.collision_id AND p.crash_date = l.crash_date
+GROUP BY 1, 2
+"""
+
 # Forecasts against actual daily collision rows.
 RESIDUAL_REPORT_SQL = """
 SELECT p.ds, p.yhat, p.yhat_lower, p.yhat_upper, a.y, p.yhat - a.y AS diff

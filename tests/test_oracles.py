@@ -16,6 +16,7 @@ CASES = [
     (reports.run_crash_people_counts, reports.CRASH_PEOPLE_COUNTS_SQL),
     (reports.run_crash_severity, reports.CRASH_SEVERITY_SQL),
     (reports.run_daily_severity_counts, reports.DAILY_SEVERITY_COUNTS_SQL),
+    (reports.run_crash_density_map, reports.CRASH_DENSITY_MAP_SQL),
     (reports.run_residual_report, reports.RESIDUAL_REPORT_SQL),
     (reports.run_forecast_accuracy, reports.FORECAST_ACCURACY_SQL),
     (daily.run_daily_crash_rows, daily.DAILY_CRASH_ROWS_SQL),
@@ -46,6 +47,7 @@ CASES = [
     (ingest.run_fetch_failures, ingest.FETCH_FAILURES_SQL),
     (ingest.run_late_feed_records, ingest.LATE_FEED_RECORDS_SQL),
     (ingest.run_arrival_delays, ingest.ARRIVAL_DELAYS_SQL),
+    (ingest.run_reconcile_feed_days, ingest.RECONCILE_FEED_DAYS_SQL),
     (ingest.run_revised_feed_crashes, ingest.REVISED_FEED_CRASHES_SQL),
     (ingest.run_ingest_lagged_day, ingest.INGEST_LAGGED_DAY_SQL),
     (stream_ingest.run_ingest_feed_stream, ingest.INGEST_FEED_STREAM_SQL),
