@@ -2,7 +2,9 @@
 
 Every tree splits the vectors again and again by their projection on the line
 between two random ones.  Vectors near a split go to both sides, so that close
-pairs seldom part.  All pairs within a leaf are compared exactly.  A pair that
+pairs seldom part.  A split that would part the links of a large group is not
+made; such a group stays whole, however large.  All pairs within a leaf are
+compared exactly.  A pair that
 meets in several leaves counts only in the first, so link counts need no list
 of pairs, and each leaf passes on one edge per linked vector for the groups.
 """
@@ -31,6 +33,12 @@ LEAF = 2_000
 SPILL = 0.2
 #: Fewest sampled vectors from which a split is fitted.
 FEWEST = 32
+#: Largest share of a node's sampled links that a split may part.
+PARTED = 0.02
+#: Directions tried for a split, and where along them it may lie, as shares of the node's vectors; even splits first.
+DIRECTIONS, CUTS = 8, (0.5, 0.4, 0.6, 0.3, 0.7, 0.2, 0.8)
+#: Links looked at for each sampled vector.
+PARTNERS = 8
 
 
 @dataclass
@@ -45,23 +53,56 @@ class Node:
     right: Node | None = None
 
 
-def fit_forest(sample: np.ndarray, population: int, trees: int = TREES, seed: int = 0) -> list[Node]:
+def _sampled_links(sample: np.ndarray, cosine: float, rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
+    """A few random links of every vector of ``sample`` that has any."""
+    found = [(np.zeros(0, np.int64),) * 2]
+    for start in range(0, len(sample), 200):
+        near = sample[start : start + 200] @ sample.T >= cosine
+        near[np.arange(len(near)), np.arange(start, start + len(near))] = False
+        a, b = np.nonzero(near)
+        own, first, count = np.unique(a, return_index=True, return_counts=True)
+        pick = first[:, None] + (rng.random((len(own), PARTNERS)) * count[:, None]).astype(np.int64)
+        found.append((np.repeat(own + start, PARTNERS), b[pick.ravel()]))
+    a, b = (np.concatenate(x) for x in zip(*found, strict=True))
+    return a, b
+
+
+def fit_forest(sample: np.ndarray, population: int, cosine: float = COSINE, trees: int = TREES, seed: int = 0) -> list[Node]:
     """Trees over unit vectors; leaf ids ascend and are unique in the forest."""
     rng, leaves = np.random.default_rng(seed), 0
-
-    def grow(rows: np.ndarray) -> Node:
+    one, other = _sampled_links(sample, cosine, rng)
+    place = np.zeros((len(sample), DIRECTIONS))
+
+    def split(rows: np.ndarray, links: np.ndarray) -> tuple[np.ndarray, float, float, np.ndarray] | None:
+        """The most even split found that parts few links: direction, bounds, and the place of each sampled vector."""
+        ends = np.array([rng.choice(rows, 2, replace=False) for _ in range(DIRECTIONS)])
+        directions = sample[ends[:, 0]] - sample[ends[:, 1]]
+        place[rows] = sample[rows] @ directions.T
+        a, b = place[one[links]], place[other[links]]
+        least, most = np.minimum(a, b), np.maximum(a, b)
+        for cut in CUTS:
+            low, high = np.quantile(place[rows], [cut - SPILL / 2, cut + SPILL / 2], axis=0)
+            parted = ((least < low) & (most > high)).sum(0)
+            useful = (place[rows] > high).any(0) & (place[rows] < low).any(0)
+            k = np.argmin(np.where(useful, parted, len(links) + 1))
+            if useful[k] and parted[k] <= PARTED * len(links):
+                return directions[k], low[k], high[k], place[:, k].copy()
+        return None
+
+    def grow(rows: np.ndarray, links: np.ndarray) -> Node:
         nonlocal leaves
         if len(rows) * population > LEAF * len(sample) and len(rows) >= FEWEST:
-            a, b = sample[rng.choice(rows, 2, replace=False)]
-            at = sample[rows] @ (a - b)
-            low, high = np.quantile(at, [0.5 - SPILL / 2, 0.5 + SPILL / 2])
-            left, right = rows[at <= high], rows[at >= low]
-            if len(left) < len(rows) and len(right) < len(rows):
-                return Node(-1, a - b, low, high, grow(left), grow(right))
+            found = split(rows, links)
+            if found:
+                direction, low, high, at = found
+                sides = []
+                for inside in (at <= high, at >= low):
+                    sides.append(grow(rows[inside[rows]], links[inside[one[links]] & inside[other[links]]]))
+                return Node(-1, direction, low, high, *sides)
         leaves += 1
         return Node(leaves - 1)
 
-    return [grow(np.arange(len(sample))) for _ in range(trees)]
+    return [grow(np.arange(len(sample)), np.arange(len(one))) for _ in range(trees)]
 
 
 def leaves_of(node: Node, vectors: np.ndarray, rows: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
@@ -114,7 +155,8 @@ def links_in_leaf(leaf: int, block: pd.DataFrame, other: pd.DataFrame | None, wi
         a, b = a + start, b + first
         pair = (a < b) & (size[a] == size[b])
         a, b = a[pair], b[pair]
-        found.append((a, b))
+        members = np.unique(np.concatenate([a, b]))
+        found.append((members, _roots(len(rows), a, b)[members]))  # as few links as join the same vectors
         for i in range(0, len(a), 100_000):
             x, y = a[i : i + 100_000], b[i : i + 100_000]
             met = np.zeros(len(x), bool)
@@ -154,7 +196,7 @@ def link_embeddings(vectors: DataFrame, cosine: float = COSINE, trees: int = TRE
     n, width = distinct.agg(F.count("*"), F.max(F.size("embedding"))).first()
     width = width or 0
     chosen = distinct.orderBy(F.xxhash64("id")).limit(SAMPLE).select("embedding").toPandas()
-    forest = fit_forest(_unit(chosen["embedding"], width), n, trees) if n else []
+    forest = fit_forest(_unit(chosen["embedding"], width), n, cosine, trees) if n else []
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

@@ -171,6 +171,19 @@ def test_embedding_links(spark):
     assert all((found[i].n_links, found[i].component_id, found[i].kept) == (0, i, True) for i in range(402, 408))
 
 
+def test_large_group_of_near_copies_keeps_its_links(spark, monkeypatch):
+    monkeypatch.setattr(forest, "LEAF", 200)
+    rng = np.random.default_rng(4)
+    x = rng.normal(size=(4000, 64))
+    x[:3000] = x[0] + rng.normal(size=(3000, 64)) * 0.31
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    linked = (x @ x.T >= 0.9).sum(1) - 1
+    assert linked.max() > 5 * forest.LEAF
+    vectors = spark.createDataFrame(list(enumerate(x.tolist())), "vec_id long, embedding array<double>")
+    got = np.array([r.n_links for r in forest.link_embeddings(vectors).orderBy("vec_id").collect()])
+    assert (got <= linked).all() and got.sum() >= 0.98 * linked.sum()
+
+
 def test_repeated_strings(docs, empty, rows):
     every = [*rows, rows[3]]
     seen = Counter(raw[i : i + 200] for r in every for raw in [(r[1] or "").encode()] for i in range(len(raw) - 199))
