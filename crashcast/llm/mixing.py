@@ -5,7 +5,8 @@ exponent is found by bisection: the flattest mixture that repeats no source
 more often than allowed and is no more even than asked for.  Each source's
 documents are dealt into hash blocks; every pass over a source goes through
 its blocks in a new random order, and the last pass stops when the source's
-token budget is met.
+token budget is met.  What is read of a source is laid evenly along the mixed
+order: each of its blocks covers a stretch, over which its documents are strewn.
 """
 
 from __future__ import annotations
@@ -64,7 +65,10 @@ def mixture_plan(
     budget: int | None = None,
     seed: int = 0,
 ) -> DataFrame:
-    """For each source and block, the passes that read it and the place of each in the mixed order."""
+    """For each source and block, the passes that read it and the stretch of the mixed order that each covers.
+
+    A stretch is given by its start and length (``first``, ``span``), counted in blocks of the mixed order.
+    """
     blocks = docs.select(
         F.col("source").alias("__source"),
         _block().alias("__block"),
@@ -92,13 +96,17 @@ def mixture_plan(
         F.xxhash64("__source", "reading", "__block", F.lit(seed)), "__block"
     )
     start = F.col("reading") + (F.sum("tokens").over(shuffled) - F.col("tokens")) / F.col("source_tokens")
-    half = F.col("tokens") / F.col("source_tokens") / 2
+    size = F.col("tokens") / F.col("source_tokens")
     out_blocks = max(1, round(budget / BLOCK_TOKENS))
-    place = F.least(F.floor(F.col("start") / F.col("readings") * out_blocks), F.lit(out_blocks - 1))
+    # Stretches fill the order up to just before its end, whether the last pass stopped early or late.
+    scale = F.lit(out_blocks * (1 - 1e-12)) / F.max(F.col("start") + size).over(Window.partitionBy("__source"))
     plan = (
         turns.withColumn("start", start)
-        .where(F.col("start") + half <= F.col("readings") + 1e-9)
-        .select("__source", "__block", "weight", "reading", place.cast("int").alias("mix_block"))
+        .where(F.col("start") + size / 2 <= F.col("readings") + 1e-9)
+        .withColumn("scale", scale)
+        .select(
+            "__source", "__block", "weight", "reading", (F.col("start") * F.col("scale")).alias("first"), (size * F.col("scale")).alias("span")
+        )
     )
     return stage.put("plan", plan.coalesce(1) if out_blocks * SOURCE_BLOCKS < 1_000_000 else plan)
 
@@ -131,7 +139,10 @@ def mix_sources(
     rows = docs.select(*kept, F.col("source").alias("__own"), _block().alias("__own_block"))
     same = rows["__own"].eqNullSafe(plan["__source"]) & (rows["__own_block"] == plan["__block"])
     order = F.xxhash64("doc_id", "reading", F.lit(seed)).alias("mix_order")
-    return rows.join(plan, same).select(*kept, "weight", "reading", "mix_block", order)
+    # Another hash than the order's, or sources would lie apart within a block.
+    along = F.shiftrightunsigned(F.xxhash64("doc_id", "reading", F.lit(seed), F.lit("block")), 11) / F.lit(2.0**53)
+    block = F.floor(F.col("first") + along * F.col("span")).cast("int").alias("mix_block")
+    return rows.join(plan, same).select(*kept, "weight", "reading", block, order)
 
 
 def in_mixed_order(mixed: DataFrame) -> DataFrame:

@@ -89,6 +89,18 @@ def test_mixture_reads_everything_within_the_limit(docs, empty):
     assert mixing.mix_sources(empty).count() == 0
 
 
+def test_every_block_holds_the_sources_by_weight(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "BLOCK_TOKENS", 1200)
+    docs = spark.range(120_000).selectExpr("id AS doc_id", "'a b c' AS text", "if(id % 3 = 0, 'small', 'large') AS source")
+    mixed = mixing.mix_sources(docs).groupBy("mix_block", "source").agg({"weight": "max", "*": "count"}).collect()
+    sizes = Counter()
+    for r in mixed:
+        sizes[r.mix_block] += r["count(1)"]
+    assert len(sizes) > mixing.SOURCE_BLOCKS and set(sizes) == set(range(len(sizes))) and len(mixed) == 2 * len(sizes)
+    assert all(abs(r["count(1)"] / sizes[r.mix_block] - r["max(weight)"]) < 0.17 for r in mixed)
+    assert max(sizes.values()) < 1.5 * 300
+
+
 def test_temperature_meets_entropy(spark):
     shares = [0.7, 0.2, 0.1]
     found = mixing.temperature(spark.createDataFrame([(s,) for s in shares], "share double"), 1e9, 1.0)
