@@ -241,6 +241,15 @@ def test_baseline_scores(docs, empty, rows):
     assert scoring.score_texts(empty, ranks).count() == 0
 
 
+def test_scores_learn_from_the_ends_of_long_texts(spark):
+    held = [i for i in range(100) if zlib.crc32(str(i).encode()) % 7 == 2]
+    texts = {i: "again and again " * 100 + "zq xj kv " * 100 for i in range(100) if i not in held}
+    texts |= {held[0]: "zq xj kv " * 20, held[1]: "vk jx qz " * 20}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    score = {r.doc_id: r.score for r in scoring.score_texts(docs, token_spans.read_ranks()).collect()}
+    assert score[held[0]] > 0.5 * score[held[1]]
+
+
 def test_attention_gradient():
     rng = np.random.default_rng(0)
     ids = np.append(rng.integers(0, 20, 60), 20)
