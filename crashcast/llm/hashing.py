@@ -58,11 +58,11 @@ def range_hash(running: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.nd
     return mix((running[end] - running[start]) * down[start])
 
 
-def passes(texts: list[bytes]) -> Iterator[tuple[int, int]]:
-    """Ranges of ``texts`` that hold about ``PASS_BYTES`` bytes each."""
+def passes(texts: list[bytes], most: int = PASS_BYTES) -> Iterator[tuple[int, int]]:
+    """Ranges of ``texts`` that hold about ``most`` bytes each."""
     start = size = 0
     for i, text in enumerate(texts):
-        if size and size + len(text) > PASS_BYTES:
+        if size and size + len(text) > most:
             yield start, i
             start, size = i, 0
         size += len(text) + 1

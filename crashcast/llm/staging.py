@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from functools import wraps
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from crashcast.session import fresh_path, ship_package
 
@@ -92,3 +92,10 @@ def other_columns(df: DataFrame, *added: str) -> list[str]:
     """Columns of ``df`` (quoted) that keep their place when columns called ``added`` are written anew."""
     taken = {name.lower() for name in added}
     return [f"`{name.replace('`', '``')}`" for name in df.columns if name.lower() not in taken]
+
+
+def add_fields(df: DataFrame, struct: Column, *names: str) -> DataFrame:
+    """Adds the fields called ``names`` of a computed struct as columns, replacing columns of these names."""
+    kept = other_columns(df, *names)
+    found = "_" * (1 + max(map(len, df.columns)))  # longer than any other name
+    return df.select(*kept, struct.alias(found)).select(*kept, *[f"{found}.{name}" for name in names])
