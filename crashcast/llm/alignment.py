@@ -24,13 +24,15 @@ from pyspark.sql import functions as F
 from crashcast.llm import word_cache
 from crashcast.llm.packed_ids import read_vocabulary
 from crashcast.llm.pieces import read_model
-from crashcast.llm.staging import Staging, one_per_worker, prepare_workers
+from crashcast.llm.staging import Staging, forget_models, one_per_worker, prepare_workers
 from crashcast.sources.tables import read_table
 
 #: A pair is frequent if it makes up more than 1 / FREQUENT of all counts, so there are fewer than that.
 FREQUENT = 500_000
 #: A pair of ids (a, b) is written as one number, a * PAIR + b.
 PAIR = 1 << 32
+#: Aligned documents that are linked at a time.
+ROWS = 200
 #: Distinct pairs that a task holds before it hands them on.
 HELD_PAIRS = 300_000
 
@@ -103,6 +105,12 @@ def _ids(batch: pa.RecordBatch, name: str) -> np.ndarray:
     return pc.list_flatten(batch.column(name)).to_numpy().astype(np.int64)
 
 
+def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Smaller batches, in a worker that no longer holds the encoders."""
+    forget_models()
+    return (batch.slice(i, ROWS) for batch in batches for i in range(0, len(batch), ROWS))
+
+
 def links(batch: pa.RecordBatch, a_length: np.ndarray, b_length: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Row of the document and pair of ids for all linked tokens of aligned documents.
 
@@ -125,7 +133,7 @@ def count_links(aligned: DataFrame, a_length: np.ndarray, b_length: np.ndarray)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = pa.table({"pair": pa.array([], pa.int64()), "n": pa.array([], pa.int64())})
-        for batch in batches:
+        for batch in _read(batches):
             doc, pair = links(batch, a_length, b_length)
             once = pa.table({"doc": doc, "pair": pair}).group_by(["doc", "pair"], use_threads=False).aggregate([])
             once = once.group_by("pair", use_threads=False).aggregate([("doc", "count")]).rename_columns(["pair", "n"])
@@ -183,7 +191,7 @@ def summarise(aligned: DataFrame, a_length: np.ndarray, b_length: np.ndarray, st
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, n, best = shared.value
         words = pa.array([f"{i}{mark}" for marks, size in spelt for i in range(size) for mark in marks], pa.large_string())
-        for batch in batches:
+        for batch in _read(batches):
             size, (doc, pair) = len(batch), links(batch, a_length, b_length)
             code, distinct = pd.factorize(pair)
             at = np.minimum(np.searchsorted(pairs, distinct), max(len(pairs) - 1, 0))
