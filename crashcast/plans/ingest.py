@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from crashcast import schemas
 from crashcast.functions.dates import as_date
 from crashcast.operators.conform import FAILED, accepted, conform_records, rejected
-from crashcast.session import fresh_path
+from crashcast.session import fresh_path, stage_table
 from crashcast.sources.feed import (
     day_fetch_summary,
     explode_records,
@@ -139,13 +139,6 @@ def load_report(
     return _report(plan, outcomes, _chosen_records(window, dataset, outcomes))
 
 
-def _stage(spark: SparkSession, conformed: DataFrame, label: str) -> DataFrame:
-    """Writes the parsed records once to the work folder and reads them back (cuts lineage)."""
-    path = fresh_path(spark, label)
-    conformed.write.mode("errorifexists").parquet(path)
-    return spark.read.schema(conformed.schema).parquet(path)
-
-
 def _replace_days(spark: SparkSession, target: str, schema, valid: DataFrame, days: list[dt.date]) -> None:
     """Replaces ``days`` of the table with the valid records.
 
@@ -166,7 +159,7 @@ def _replace_days(spark: SparkSession, target: str, schema, valid: DataFrame, da
     touched = stray.select("crash_date").distinct()
     there = read_or_empty(spark, target, schema).select(*schema.names).alias("there")
     there = there.join(touched.alias("t"), F.col("there.crash_date").eqNullSafe(F.col("t.crash_date")), "left_semi")
-    overwrite_days(_stage(spark, there.exceptAll(stray).unionAll(stray), "stray-days"), target)
+    overwrite_days(stage_table(spark, there.exceptAll(stray).unionAll(stray), "stray-days"), target)
 
 
 def backfill(
@@ -197,7 +190,7 @@ def backfill(
     outcomes = fetch_outcomes(window)
     if fetched_by is not None:
         outcomes = outcomes.where(F.col("fetch_day") <= F.lit(fetched_by))
-    staged = _stage(spark, _chosen_records(window, dataset, outcomes), f"{dataset}-feed-staging")
+    staged = stage_table(spark, _chosen_records(window, dataset, outcomes), f"{dataset}-feed-staging")
     valid = accepted(staged, schema)
     if mode == "replace":
         loaded = day_fetch_summary(outcomes).where(F.col("loaded_fetch_day").isNotNull())
@@ -307,7 +300,7 @@ def reconcile_feed_days(pages: DataFrame, table: DataFrame, dataset: str) -> Dat
     row, known = F.struct(*names).alias("_row"), F.col(key).isNotNull()
     pages = pages_in_window(pages, dataset)
     outcomes = fetch_outcomes(pages)
-    conformed = _stage(pages.sparkSession, _chosen_records(pages, dataset, outcomes), f"{dataset}-reconcile-staging")
+    conformed = stage_table(pages.sparkSession, _chosen_records(pages, dataset, outcomes), f"{dataset}-reconcile-staging")
     fed = conformed.where((F.size(FAILED) == 0) & known).select("request_day", F.col(key).alias("_id"), row).distinct()
     stored = table.where(known).select(F.col(key).alias("_id"), row).distinct()
     found = stored.withColumn("_found", F.lit(1))
@@ -413,7 +406,7 @@ def put_in_place(table: DataFrame, fed: DataFrame, dataset: str) -> DataFrame:
 def _parsed_feed(spark: SparkSession, pages: DataFrame, dataset: str, quarantine: str | None) -> DataFrame:
     """All records of the feed, parsed once into a staged table; rejects go to the quarantine."""
     records = explode_records(pages_in_window(pages, dataset))
-    staged = _stage(spark, conform_records(records, schemas.DATASET_SCHEMAS[dataset]), f"{dataset}-merge-staging")
+    staged = stage_table(spark, conform_records(records, schemas.DATASET_SCHEMAS[dataset]), f"{dataset}-merge-staging")
     if quarantine is not None:
         rejected(staged).write.mode("append").partitionBy("request_day").parquet(quarantine)
     return staged
@@ -439,7 +432,7 @@ def merge_changed_days(
     Running it again over the same feed changes and reports nothing.
     """
     schema = schemas.DATASET_SCHEMAS[dataset]
-    fed = _stage(spark, latest_versions(_parsed_feed(spark, pages, dataset, quarantine), dataset), f"{dataset}-fed")
+    fed = stage_table(spark, latest_versions(_parsed_feed(spark, pages, dataset, quarantine), dataset), f"{dataset}-fed")
     stored = read_warehouse(spark, target, schema)
     before = stored.withColumns({"_before": F.lit(1), "_after": F.lit(0)})
     after = put_in_place(stored, fed, dataset).withColumns({"_before": F.lit(0), "_after": F.lit(1)})
@@ -451,7 +444,7 @@ def merge_changed_days(
         F.count_if(F.col("_a") == 0).alias("removed"),
         F.bool_or(F.col("_a") != F.col("_b")).alias("_changed"),
     )
-    changes = _stage(spark, changes.where("_changed").drop("_changed"), f"{dataset}-changes")
+    changes = stage_table(spark, changes.where("_changed").drop("_changed"), f"{dataset}-changes")
 
     def of_changed_days(rows: DataFrame) -> DataFrame:
         days = changes.select(F.col("crash_date").alias("_day"))
@@ -460,7 +453,7 @@ def merge_changed_days(
     # A stored row whose record moved to another day is dropped by its key, so the key list stays whole.
     kept = of_changed_days(stored).join(fed.select(schemas.DATASET_KEYS[dataset]), schemas.DATASET_KEYS[dataset], "left_anti")
     merged = of_changed_days(fed).unionByName(kept.select(*schema.names).distinct())
-    overwrite_days(_stage(spark, merged, f"{dataset}-changed-days"), target)
+    overwrite_days(stage_table(spark, merged, f"{dataset}-changed-days"), target)
     clear_days(spark, target, schema, [r[0] for r in changes.where("rows_after = 0").select("crash_date").collect()])
     return changes
 

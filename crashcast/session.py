@@ -15,7 +15,7 @@ import tempfile
 import uuid
 import zipfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str = "crashcast") -> SparkSession:
@@ -78,6 +78,13 @@ def fresh_path(spark: SparkSession, label: str) -> str:
     return f"{work_root(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def stage_table(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
+    """Writes ``df`` once to the work folder and reads it back, so that later steps do not compute it again."""
+    path = fresh_path(spark, label)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 _SHIPPED: set[str] = set()
 
 
