@@ -98,6 +98,23 @@ def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: st
     return left.join(renamed, cond, how).drop(*[f"_r_{k}" for k in keys])
 
 
+def last_day() -> Column:
+    """The last day that a model row was fitted on."""
+    return F.date_add("start", F.col("span_days"))
+
+
+def next_days(models: DataFrame, periods: int = 1) -> DataFrame:
+    """Each model row with ``ds``, once for each of the ``periods`` days after its last one.
+
+    Model rows know their days, so the history is not read again.  A series
+    without any day keeps one row with a NULL ``ds``.
+    """
+    if periods < 1:
+        raise ValueError("periods must be >= 1")
+    days = F.sequence(F.date_add(last_day(), 1), F.date_add(last_day(), periods))
+    return models.select("*", F.explode_outer(days).alias("ds"))
+
+
 def _scored(dates: DataFrame, models: DataFrame, keys: Sequence[str]) -> DataFrame:
     usable = models.where(F.col("status") == "ok") if "status" in models.columns else models
     return join_on_keys(dates, usable.select(*keys, *MODEL_COLUMNS), keys, "inner")
@@ -142,12 +159,12 @@ def forecast(
 def score_joined(
     joined: DataFrame,
     keys: Sequence[str],
-    extra: Sequence[str] = (),
+    extra: Sequence[str | Column] = (),
     cfg: ForecastConfig = DEFAULT,
     with_components: bool = False,
 ) -> DataFrame:
     """Scores rows that already carry ``ds`` and their model's columns; NULL models give NULL scores."""
-    keys, extra = list(keys), list(extra)
+    keys, extra = list(keys), [F.col(c) if isinstance(c, str) else c for c in extra]
     model = _model_cols()
     parts = components(F.col("ds"), model)
     yhat = parts["trend"] + parts["weekly"] + parts["yearly"]
@@ -162,7 +179,8 @@ def score_joined(
         yhat.alias("yhat"),
         half.alias("_half"),
     )
-    cols = [*keys, "ds", *extra, "yhat", (F.col("yhat") - F.col("_half")).alias("yhat_lower"),
+    names = out.columns[len(keys) + 1 : -5]
+    cols = [*keys, "ds", *names, "yhat", (F.col("yhat") - F.col("_half")).alias("yhat_lower"),
             (F.col("yhat") + F.col("_half")).alias("yhat_upper")]
     if with_components:
         cols += ["trend", "weekly", "yearly"]

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from crashcast.forecast.config import DEFAULT, ForecastConfig
 from crashcast.forecast.features import fit_plan, future_frame
 from crashcast.forecast.fit import fit_forecaster
-from crashcast.forecast.score import forecast, join_on_keys, score_joined
+from crashcast.forecast.score import forecast, join_on_keys, last_day, next_days, score_joined
 from crashcast.functions.dates import as_date, check_range
 from crashcast.operators.aggregates import daily_series
 from crashcast.operators.filters import settled_cutoff, settled_history
@@ -42,12 +42,9 @@ def citywide_series(crashes: DataFrame, today: dt.date | str) -> DataFrame:
     return daily_series(settled_history(crashes, today)).select(F.lit(CITYWIDE).alias("series"), "ds", "y")
 
 
-def next_day_forecast(
-    series: DataFrame, models: DataFrame, keys: Sequence[str], periods: int = 1, cfg: ForecastConfig = DEFAULT
-) -> DataFrame:
-    """Forecasts of the ``periods`` days after each series' last observed day."""
-    dates = future_frame(series, periods, keys, include_history=False).drop("is_future")
-    return forecast(models, dates, keys, cfg)
+def next_day_forecast(models: DataFrame, keys: Sequence[str], periods: int = 1, cfg: ForecastConfig = DEFAULT) -> DataFrame:
+    """Forecasts of the ``periods`` days after the last day that each usable model was fitted on."""
+    return score_joined(next_days(models.where("status = 'ok'"), periods), keys, cfg=cfg)
 
 
 def train_and_forecast(
@@ -66,7 +63,7 @@ def train_and_forecast(
     series = citywide_series(crashes, today)
     save_models(fit_forecaster(series, ["series"], cfg), model_base, cutoff)
     models = load_models(spark, model_base, cutoff)
-    published = next_day_forecast(series, models, ["series"], 1, cfg).select(
+    published = next_day_forecast(models, ["series"], 1, cfg).select(
         F.lit(cutoff).alias("cutoff"), "ds", "yhat", "yhat_lower", "yhat_upper"
     )
     write_predictions(published, predictions_base)
@@ -92,7 +89,7 @@ def forecast_backfill(
         F.explode(F.sequence(F.greatest(F.col("ds"), F.lit(first)), F.lit(last))).alias("cutoff"), "ds", "y"
     )
     models = fit_forecaster(per_cutoff, ["cutoff"], cfg)
-    published = next_day_forecast(per_cutoff, models, ["cutoff"], 1, cfg).select(
+    published = next_day_forecast(models, ["cutoff"], 1, cfg).select(
         "cutoff", "ds", "yhat", "yhat_lower", "yhat_upper"
     )
     write_predictions(published, predictions_base)
@@ -109,12 +106,7 @@ def keyed_forecasts(
     Columns: keys, ``status``, ``n``, ``ds``, ``yhat``, ``yhat_lower``, ``yhat_upper``.
     """
     keys = list(keys)
-    models = fit_forecaster(series, keys, cfg)
-    dates = future_frame(series, periods, keys, include_history=False).drop("is_future")
-    # Every model row is kept (left join from the models), so each series is
-    # fitted once and series that cannot fit still report their status.
-    joined = join_on_keys(models, dates, keys, "left")
-    scored = score_joined(joined, keys, ["status", "n"], cfg)
+    scored = score_joined(next_days(fit_forecaster(series, keys, cfg), periods), keys, ["status", "n"], cfg)
     return scored.select(*keys, "status", "n", "ds", "yhat", "yhat_lower", "yhat_upper")
 
 
@@ -279,12 +271,12 @@ def backtest_accuracy(
         F.explode(F.sequence(F.greatest(F.col("ds"), F.lit(first)), F.lit(last))).alias("cutoff"), "ds", "y"
     )
     models = fit_forecaster(per_cutoff, ["cutoff"], cfg)
-    last_seen = per_cutoff.groupBy("cutoff").agg(F.max("ds").alias("_last"))
-    predicted = next_day_forecast(per_cutoff, models, ["cutoff"], horizon_days, cfg).join(last_seen, "cutoff")
+    ahead = next_days(models.where("status = 'ok'"), horizon_days)
+    predicted = score_joined(ahead, ["cutoff"], [F.datediff("ds", last_day()).alias("horizon")], cfg)
     scored = predicted.join(daily.withColumnRenamed("y", "actual"), "ds", "inner")
     err = F.col("yhat") - F.col("actual")
     inside = (F.col("yhat_lower") <= F.col("actual")) & (F.col("actual") <= F.col("yhat_upper"))
-    return scored.groupBy(F.datediff("ds", "_last").alias("horizon")).agg(
+    return scored.groupBy("horizon").agg(
         F.count(F.lit(1)).alias("forecasts"),
         F.avg(F.abs(err)).alias("mae"),
         F.avg(err).alias("bias"),
