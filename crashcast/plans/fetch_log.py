@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from crashcast import schemas
 from crashcast.operators.conform import FAILED, conform_records, rejected
-from crashcast.plans.ingest import _conformed_sql, _fetches_sql
+from crashcast.plans.ingest import conformed_sql, fetches_sql
 from crashcast.session import fresh_path, stage_table
 from crashcast.sources.feed import explode_records, with_fetch_day
 from crashcast.sources.tables import read_feed_pages
@@ -107,7 +107,7 @@ def run_load_new_fetches(spark: SparkSession, base: str, folder: str | None = No
 def _counts_sql(dataset: str) -> str:
     return f"""SELECT dataset, request_day, CAST(timezone('UTC', fetched_at) AS DATE) AS fetch_day,
        count(*) FILTER (WHERE len(failed_columns) = 0) AS inserted, count(*) FILTER (WHERE len(failed_columns) > 0) AS refused
-FROM ({_conformed_sql(f"SELECT DISTINCT * FROM feed_pages WHERE dataset = '{dataset}'", dataset)}) GROUP BY 1, 2, 3"""
+FROM ({conformed_sql(f"SELECT DISTINCT * FROM feed_pages WHERE dataset = '{dataset}'", dataset)}) GROUP BY 1, 2, 3"""
 
 
 # One row per fetch of either dataset: its outcome, its record counts and its first error.
@@ -119,6 +119,6 @@ SELECT f.dataset, f.request_day, f.fetch_day AS fetched_on, f.ok AS loaded,
        CASE WHEN f.ok THEN coalesce(c.inserted, 0) ELSE 0 END AS rows_inserted,
        CASE WHEN f.ok THEN coalesce(c.refused, 0) ELSE 0 END AS rows_rejected,
        e.first[2] AS http_status, e.first[3] AS error
-FROM ({_fetches_sql("SELECT * FROM feed_pages")}) f
+FROM ({fetches_sql("SELECT * FROM feed_pages")}) f
 LEFT JOIN c USING (dataset, request_day, fetch_day) LEFT JOIN e USING (dataset, request_day, fetch_day)
 """

@@ -252,7 +252,7 @@ def fetch_failures(pages: DataFrame, start: dt.date | str, end: dt.date | str) -
     )
 
 
-def _delivered_ids(pages: DataFrame, outcomes: DataFrame) -> DataFrame:
+def delivered_ids(pages: DataFrame, outcomes: DataFrame) -> DataFrame:
     """The id of every record that the successful fetches in ``outcomes`` delivered, with the fetch's day."""
     good_pages = with_fetch_day(pages).join(
         outcomes.select("dataset", "request_day", "fetch_day"), ["dataset", "request_day", "fetch_day"], "left_semi"
@@ -275,7 +275,7 @@ def arrival_delays(pages: DataFrame) -> DataFrame:
     A record arrives with the first successful fetch of its day that holds it.
     """
     first = (
-        _delivered_ids(pages, fetch_outcomes(pages).where("succeeded"))
+        delivered_ids(pages, fetch_outcomes(pages).where("succeeded"))
         .groupBy("dataset", "request_day", "record_id")
         .agg(F.min("fetch_day").alias("_day"))
     )
@@ -337,7 +337,7 @@ def late_feed_records(pages: DataFrame) -> DataFrame:
     outcomes = fetch_outcomes(pages).where("succeeded")
     first_ok = outcomes.groupBy("dataset", "request_day").agg(F.min("fetch_day").alias("first_fetch_day"))
     per_record = (
-        _delivered_ids(pages, outcomes)
+        delivered_ids(pages, outcomes)
         .join(first_ok, ["dataset", "request_day"], "inner")
         .groupBy("dataset", "request_day", "record_id")
         .agg(
@@ -600,7 +600,7 @@ FROM (SELECT p.dataset, p.request_day, p.page, p.fetched_at, unnest(p.arr) AS re
             FROM ({pages_sql}) WHERE status = 200) p)"""
 
 
-def _conformed_sql(pages_sql: str, dataset: str) -> str:
+def conformed_sql(pages_sql: str, dataset: str) -> str:
     schema = schemas.DATASET_SCHEMAS[dataset]
     typed = ",\n       ".join(f"{_typed_sql(f.name, f.dataType)} AS {f.name}" for f in schema.fields)
     fails = ", ".join(
@@ -625,7 +625,7 @@ def _window_sql(dataset: str | None, first: dt.date | None = None, last: dt.date
     return f"SELECT * FROM feed_pages WHERE {' AND '.join(cond)}"
 
 
-def _fetches_sql(pages_sql: str) -> str:
+def fetches_sql(pages_sql: str) -> str:
     return f"""
 SELECT dataset, request_day, CAST(timezone('UTC', fetched_at) AS DATE) AS fetch_day,
        bool_and(status = 200) AS ok, max(fetched_at) AS last_at,
@@ -637,7 +637,7 @@ def _chosen_pages_sql(pages_sql: str, fetched_by: dt.date | None = None) -> str:
     by = "" if fetched_by is None else f" AND fetch_day <= DATE '{fetched_by.isoformat()}'"
     return f"""
 SELECT DISTINCT p.* FROM ({pages_sql}) p
-JOIN (SELECT dataset, request_day, max(fetch_day) AS fetch_day FROM ({_fetches_sql(pages_sql)})
+JOIN (SELECT dataset, request_day, max(fetch_day) AS fetch_day FROM ({fetches_sql(pages_sql)})
       WHERE ok{by} GROUP BY 1, 2) c
   ON p.dataset = c.dataset AND p.request_day = c.request_day
  AND CAST(timezone('UTC', p.fetched_at) AS DATE) = c.fetch_day"""
@@ -646,7 +646,7 @@ JOIN (SELECT dataset, request_day, max(fetch_day) AS fetch_day FROM ({_fetches_s
 def accepted_sql(pages_sql: str, dataset: str) -> str:
     """Accepted records of the given pages as target rows."""
     cols = ", ".join(schemas.DATASET_SCHEMAS[dataset].names)
-    return f"SELECT {cols} FROM ({_conformed_sql(pages_sql, dataset)}) WHERE len(failed_columns) = 0"
+    return f"SELECT {cols} FROM ({conformed_sql(pages_sql, dataset)}) WHERE len(failed_columns) = 0"
 
 
 def latest_load_sql(dataset: str, first: dt.date, last: dt.date, fetched_by: dt.date | None = None) -> str:
@@ -670,7 +670,7 @@ CONFORM_PERSON_RECORDS_SQL = accepted_sql(_window_sql("person", FEED_FIRST_DAY,
 # Refused collision records of the default window with their failing columns.
 SPLIT_FEED_REJECTS_SQL = (
     "SELECT dataset, request_day, page, fetched_at, record_no, record, failed_columns FROM ("
-    + _conformed_sql(_window_sql("crashes", FEED_FIRST_DAY, FEED_LAST_DAY), "crashes")
+    + conformed_sql(_window_sql("crashes", FEED_FIRST_DAY, FEED_LAST_DAY), "crashes")
     + ") WHERE len(failed_columns) > 0"
 )
 
@@ -681,12 +681,12 @@ _PLAN_SQL = (
 
 # Per planned day of the default window: loaded, accepted and rejected counts, failing status.
 LOAD_REPORT_SQL = f"""
-WITH f AS ({_fetches_sql(_window_sql("crashes", FEED_FIRST_DAY, FEED_LAST_DAY))}),
+WITH f AS ({fetches_sql(_window_sql("crashes", FEED_FIRST_DAY, FEED_LAST_DAY))}),
 latest AS (SELECT request_day, arg_max(ok, fetch_day) AS latest_ok, arg_max(failed_status, fetch_day) AS latest_status,
                   max(fetch_day) FILTER (WHERE ok) AS loaded_day FROM f GROUP BY 1),
 recs AS (SELECT request_day, count(*) FILTER (WHERE len(failed_columns) = 0) AS rows_valid,
                 count(*) FILTER (WHERE len(failed_columns) > 0) AS rows_rejected
-         FROM ({_conformed_sql(_chosen_pages_sql(_window_sql("crashes", FEED_FIRST_DAY, FEED_LAST_DAY)), "crashes")})
+         FROM ({conformed_sql(_chosen_pages_sql(_window_sql("crashes", FEED_FIRST_DAY, FEED_LAST_DAY)), "crashes")})
          GROUP BY 1)
 SELECT p.request_day, l.loaded_day IS NOT NULL AS loaded, coalesce(r.rows_valid, 0) AS rows_valid,
        coalesce(r.rows_rejected, 0) AS rows_rejected,
@@ -696,7 +696,7 @@ FROM ({_PLAN_SQL}) p LEFT JOIN latest l ON p.request_day = l.request_day LEFT JO
 
 # Days of the default window to fetch again.
 FETCH_FAILURES_SQL = f"""
-WITH f AS ({_fetches_sql(_window_sql(None, FEED_FIRST_DAY, FEED_LAST_DAY))}),
+WITH f AS ({fetches_sql(_window_sql(None, FEED_FIRST_DAY, FEED_LAST_DAY))}),
 latest AS (SELECT dataset, request_day, arg_max(ok, fetch_day) AS latest_ok,
                   arg_max(failed_status, fetch_day) AS latest_status, max(last_at) AS last_at FROM f GROUP BY 1, 2),
 plan AS (SELECT d.dataset, p.request_day FROM ({_PLAN_SQL}) p, (VALUES ('crashes'), ('person')) d(dataset))
@@ -707,7 +707,7 @@ WHERE l.latest_ok IS NULL OR NOT l.latest_ok
 
 # Records by the days they took to arrive, from successful fetches only.
 ARRIVAL_DELAYS_SQL = f"""
-WITH good AS (SELECT p.* FROM feed_pages p JOIN ({_fetches_sql("SELECT * FROM feed_pages")}) f
+WITH good AS (SELECT p.* FROM feed_pages p JOIN ({fetches_sql("SELECT * FROM feed_pages")}) f
               ON p.dataset = f.dataset AND p.request_day = f.request_day
              AND CAST(timezone('UTC', p.fetched_at) AS DATE) = f.fetch_day WHERE f.ok),
 first AS (SELECT dataset, request_day, min(CAST(timezone('UTC', fetched_at) AS DATE)) - request_day AS delay_days,
@@ -721,7 +721,7 @@ FROM (SELECT dataset, delay_days, count(*) AS records FROM first WHERE id IS NOT
 
 # Records missing from a day's first successful fetch and delivered later.
 LATE_FEED_RECORDS_SQL = f"""
-WITH f AS ({_fetches_sql("SELECT * FROM feed_pages")}),
+WITH f AS ({fetches_sql("SELECT * FROM feed_pages")}),
 good AS (SELECT p.*, CAST(timezone('UTC', p.fetched_at) AS DATE) AS fetch_day FROM feed_pages p
          JOIN f ON p.dataset = f.dataset AND p.request_day = f.request_day
           AND CAST(timezone('UTC', p.fetched_at) AS DATE) = f.fetch_day WHERE f.ok),
@@ -744,7 +744,7 @@ SELECT d.dataset, d.request_day, count(f.id) AS feed_records, count(f.id) FILTER
        count(f.id) FILTER (WHERE t.versions <> f.versions) AS changed,
        (SELECT count(DISTINCT {key}) FROM {dataset} s WHERE s.crash_date = d.request_day AND s.{key} NOT IN
           (SELECT id FROM fed_{dataset} x WHERE x.request_day = d.request_day)) AS surplus
-FROM (SELECT DISTINCT dataset, request_day FROM ({_fetches_sql(pages)}) WHERE ok) d
+FROM (SELECT DISTINCT dataset, request_day FROM ({fetches_sql(pages)}) WHERE ok) d
 LEFT JOIN fed_{dataset} f ON f.request_day = d.request_day
 LEFT JOIN (SELECT {key} AS id, list_sort(list(DISTINCT CAST(row({columns}) AS VARCHAR))) AS versions
            FROM {dataset} GROUP BY 1) t ON t.id = f.id
@@ -756,7 +756,7 @@ def _fed_sql(dataset: str) -> str:
     key, pages = schemas.DATASET_KEYS[dataset], _chosen_pages_sql(_window_sql(dataset))
     return f"""fed_{dataset} AS MATERIALIZED (
 SELECT request_day, {key} AS id, list_sort(list(DISTINCT CAST(row({columns}) AS VARCHAR))) AS versions
-FROM ({_conformed_sql(pages, dataset)}) WHERE len(failed_columns) = 0 AND {key} IS NOT NULL GROUP BY 1, 2)"""
+FROM ({conformed_sql(pages, dataset)}) WHERE len(failed_columns) = 0 AND {key} IS NOT NULL GROUP BY 1, 2)"""
 
 
 # Differences between the tables and the latest successful fetch of each day.
@@ -766,7 +766,7 @@ RECONCILE_FEED_DAYS_SQL = (
 
 # Collisions with two or more distinct accepted versions in the feed.
 REVISED_FEED_CRASHES_SQL = f"""
-WITH c AS (SELECT * FROM ({_conformed_sql(_window_sql("crashes"), "crashes")})
+WITH c AS (SELECT * FROM ({conformed_sql(_window_sql("crashes"), "crashes")})
            WHERE len(failed_columns) = 0 AND collision_id IS NOT NULL),
 v AS (SELECT {", ".join(schemas.CRASHES.names)}, min(fetched_at) AS f, max(fetched_at) AS l FROM c
       GROUP BY {", ".join(schemas.CRASHES.names)})
@@ -782,7 +782,7 @@ def _upsert_sql(dataset: str) -> str:
     order = "fetched_at DESC" + (", number_of_persons_injured DESC NULLS LAST" if dataset == "crashes" else "")
     order += ", " + ", ".join(f"{c} DESC NULLS LAST" for c in schema.names)
     return f"""
-WITH c AS (SELECT * FROM ({_conformed_sql(_window_sql(dataset), dataset)})
+WITH c AS (SELECT * FROM ({conformed_sql(_window_sql(dataset), dataset)})
            WHERE len(failed_columns) = 0 AND {key} IS NOT NULL),
 v AS (SELECT {cols} FROM (SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY {order}) AS rn FROM c) WHERE rn = 1)
 SELECT {cols} FROM v
