@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashcast.llm.staging import other_columns, one_per_worker, prepare_workers
+from crashcast.llm.staging import add_fields, other_columns, one_per_worker, prepare_workers
 from crashcast.sources.tables import read_table
 
 #: The sample to learn from: documents per language, and characters taken from each.
@@ -166,7 +166,9 @@ def learn(labelled: DataFrame, docs: int = SAMPLE_DOCS, chars: int = SAMPLE_CHAR
     Rows without a label or text are passed over.
     """
     labelled = labelled.where("lang IS NOT NULL AND text IS NOT NULL")
-    order = F.struct(F.xxhash64("doc_id").alias("h"), F.substring("text", 1, chars).alias("text"))
+    places = F.greatest(F.length("text") - chars, F.lit(0)) + 1  # texts may open with a line in another language
+    start = (F.pmod(F.xxhash64("doc_id", F.lit("start")), places) + 1).cast("int")
+    order = F.struct(F.xxhash64("doc_id").alias("h"), F.col("text").substr(start, F.lit(chars)).alias("text"))
     parts = F.pmod(F.xxhash64("doc_id"), F.lit(docs))
     # One document for each of a fixed number of hash classes: nothing is gathered beyond the sample.
     chosen = labelled.groupBy("lang", parts.alias("part")).agg(F.min(order).alias("x"))
@@ -189,7 +191,8 @@ def language_of(samples: tuple[tuple[str, str], ...], text: str = "text") -> Col
         names, scores = _parser(samples).identify([t if isinstance(t, str) else None for t in column])
         return pd.DataFrame({"lang_pred": names, "score": scores})
 
-    return identify(F.col(text))
+    # So marked, it is computed once even where the result is filtered by it.
+    return identify.asNondeterministic()(F.col(text))
 
 
 def held_out() -> Column:
@@ -204,9 +207,8 @@ def identify_languages(docs: DataFrame) -> DataFrame:
     """
     prepare_workers(docs.sparkSession)
     samples = learn(docs.where(~held_out()))
-    kept = other_columns(docs, "held_out", "lang_pred", "score")
-    found = docs.select(*kept, held_out().alias("held_out"), language_of(samples).alias("__found"))
-    return found.select(*kept, "held_out", "__found.lang_pred", "__found.score")
+    marked = docs.select(*other_columns(docs, "held_out"), held_out().alias("held_out"))
+    return add_fields(marked, language_of(samples), "lang_pred", "score")
 
 
 def run_identify_languages(spark: SparkSession, base: str) -> DataFrame:
