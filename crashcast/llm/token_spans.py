@@ -11,18 +11,22 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashcast.llm.staging import other_columns, one_per_worker, prepare_workers
+from crashcast.llm.staging import add_fields, one_per_worker, prepare_workers
 from crashcast.sources.tables import read_table
 
 #: How byte-level vocabularies of this family split text before merging.
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
+#: A run of white space this long is encoded by itself, as the pattern's search overflows the stack on longer ones.
+LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
+
 RANKS = "byte_bpe_50k.tiktoken"
 
 
@@ -44,9 +48,18 @@ class Encoder:
         for token, rank in ranks.items():
             self.lengths[rank] = len(token)
 
+    def encode(self, text: str) -> list[int]:
+        """The ids of the text.  The pattern leaves the last of several white-space characters to the word after them."""
+        ids, at = [], 0
+        for run in LONG_SPACE.finditer(text):
+            end = run.end() - (run.end() < len(text))
+            ids += self.encoding.encode_ordinary(text[at : run.start()]) + self.encoding._encode_single_piece(text[run.start() : end])
+            at = end
+        return ids + self.encoding.encode_ordinary(text[at:])
+
     def ends(self, text: str) -> np.ndarray:
         """Where each token of the text ends, in UTF-8 bytes."""
-        return np.cumsum(self.lengths[np.array(self.encoding.encode_ordinary(text), np.int64)])
+        return np.cumsum(self.lengths[np.array(self.encode(text), np.int64)])
 
 
 @one_per_worker
@@ -79,7 +92,8 @@ def count_section_tokens(docs: DataFrame, ranks: bytes, separator: str = "\n") -
 
     A section runs up to and includes a one-byte ``separator``; the default
     makes every line a section.  A null text has null counts, an empty one has
-    one section without tokens.  Columns of these names are replaced.
+    one section without tokens.  Repeated rows are counted each.  Columns of
+    these names are replaced.
     """
     spark = docs.sparkSession
     prepare_workers(spark)
@@ -101,9 +115,7 @@ def count_section_tokens(docs: DataFrame, ranks: bytes, separator: str = "\n") -
             sections.append(found.astype(np.int32))
         return pd.DataFrame({"n_tokens": pd.array(totals, "Int64"), "section_tokens": sections})
 
-    kept = other_columns(docs, "n_tokens", "section_tokens")
-    found = docs.select(*kept, count(F.col("text")).alias("__found"))
-    return found.select(*kept, "__found.n_tokens", "__found.section_tokens")
+    return add_fields(docs, count(F.col("text")), "n_tokens", "section_tokens")
 
 
 def run_count_section_tokens(spark: SparkSession, base: str) -> DataFrame:
