@@ -14,6 +14,7 @@ import heapq
 import math
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from itertools import count
 
@@ -23,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashcast.llm.hashing import range_hash, running_hash, spread
-from crashcast.llm.staging import other_columns, one_per_worker, prepare_workers
+from crashcast.llm.staging import add_fields, other_columns, one_per_worker, prepare_workers
 from crashcast.sources.tables import read_table
 
 MODEL = "piece_bpe_32k.model"
@@ -34,7 +35,7 @@ REMEMBERED = 200_000
 SHORT, TOGETHER = 64, 1024
 
 #: Ways to cut text into units, finest first; the first that leaves all pieces whole is used.
-UNITS = (r" ?[^\W\d_]+| ?(?:(?! )[\W\d_])+| ", r" ?[^ ]+| ")
+UNITS = (r" *[^\W\d_]+| *(?:(?! )[\W\d_])+| +", r" *[^ ]+| +")
 
 RESULT = (
     "score double, pieces array<int>, "
@@ -88,7 +89,6 @@ class Segmenter:
         """``pieces`` maps text, with plain spaces, to id and log-probability; ``byte_ids`` stand for single bytes."""
         self.pieces = {t.encode("utf-8"): x for t, x in pieces.items()}
         self.byte_ids, self.n_best = np.array(byte_ids, np.int32), n_best
-        self.longest = max(map(len, self.pieces), default=1)
         self.byte_score = min((s for _, s in pieces.values()), default=0.0) - 1
         self.units = next(p for p in map(re.compile, UNITS) if all(p.fullmatch(t) for t in pieces)).findall
         self.text = {i: t for t, (i, _) in self.pieces.items()} | {i: bytes([b]) for b, i in enumerate(byte_ids)}
@@ -104,12 +104,13 @@ class Segmenter:
         usable = [
             (sp.id_to_piece(i).replace("▁", " "), i, sp.get_score(i))
             for i in range(sp.get_piece_size())
-            if not (sp.is_byte(i) or sp.is_control(i) or sp.is_unknown(i) or sp.is_unused(i)) and sp.get_score(i) > -1e8
+            if not (sp.is_byte(i) or sp.is_control(i) or sp.is_unknown(i) or sp.is_unused(i))
         ]
-        usable = [x for x in usable if " " not in x[0][1:]]
+        usable = [x for x in usable if " " not in x[0][1:] or not x[0].strip(" ")]
         if all(s == round(s) for _, _, s in usable):
             norm = math.log(math.log(len(usable) + 1) + 0.577)
-            usable = [(t, i, -math.log(1 - s) - norm) for t, i, s in usable]
+            # Runs of spaces have no rank of their own in such files; they count as the rarest pieces.
+            usable = [(t, i, -math.log(1 - max(s, -len(usable))) - norm) for t, i, s in usable]
         return Segmenter({t: (i, s) for t, i, s in usable}, [sp.piece_to_id(f"<0x{b:02X}>") for b in range(256)], n_best)
 
     def forget(self) -> None:
@@ -119,29 +120,38 @@ class Segmenter:
         self.score, self.gap, self.names = np.zeros(0), np.zeros(0), []
 
     def n_best_of(self, unit: str) -> list[tuple[float, tuple[int, ...]]]:
-        """The best segmentations of one unit, best first, by the search from the end."""
+        """The best segmentations of one unit, best first, by the search from the end.
+
+        What lies ahead is known exactly, so each open path stands for a
+        segmentation with just the score that it promises.  No more paths than
+        are still wanted need to stay open, and the search takes steps in
+        proportion to the unit's length.
+        """
         raw = unit.encode("utf-8", "surrogatepass")
         n, get = len(raw), self.pieces.get
-        best = [0.0] + [-math.inf] * n
-        into: list[list[tuple[int, float, int]]] = [[] for _ in range(n + 1)]
-        start = 0
-        for char in unit:
+        spelt, start = bytearray(n + 1), 0
+        for char in unit:  # characters that are no piece are spelt byte by byte
             stop = start + len(char.encode("utf-8", "surrogatepass"))
-            for j in range(start + 1, min(start + self.longest, n) + 1):
-                piece = get(raw[start:j])
-                if piece:
-                    into[j].append((start, piece[1], piece[0]))
-                    best[j] = max(best[j], best[start] + piece[1])
-            if raw[start:stop] not in self.pieces:  # spelt byte by byte
-                for i in range(start, stop):
-                    into[i + 1].append((i, self.byte_score, int(self.byte_ids[raw[i]])))
-                    best[i + 1] = max(best[i + 1], best[i] + self.byte_score)
+            if raw[start:stop] not in self.pieces:
+                spelt[start + 1 : stop + 1] = b"\1" * (stop - start)
             start = stop
+        best = array("d", [0.0]) * (n + 1)
+
+        def into(end: int) -> Iterator[tuple[int, float, int]]:
+            for length in self.table.lengths:
+                piece = get(raw[end - length : end]) if length <= end else None
+                if piece:
+                    yield end - length, piece[1], piece[0]
+            if spelt[end]:
+                yield end - 1, self.byte_score, int(self.byte_ids[raw[end - 1]])
+
+        for end in range(1, n + 1):
+            best[end] = max((best[i] + score for i, score, _ in into(end)), default=-math.inf)
         found: list[tuple[float, tuple[int, ...]]] = []
         order = count()
-        heap = [(-best[n], next(order), n, 0.0, None)]
-        while heap and len(found) < self.n_best:
-            _, _, at, behind, path = heapq.heappop(heap)
+        paths = [(-best[n], next(order), n, 0.0, None)]
+        while paths and len(found) < self.n_best:
+            _, _, at, behind, path = paths.pop(0)
             if at == 0:
                 ids = []
                 while path:
@@ -149,8 +159,8 @@ class Segmenter:
                     path = path[1]
                 found.append((behind, tuple(ids)))
                 continue
-            for i, score, piece in into[at]:
-                heapq.heappush(heap, (-(best[i] + score + behind), next(order), i, score + behind, (piece, path)))
+            more = [(-(best[i] + score + behind), next(order), i, score + behind, (piece, path)) for i, score, piece in into(at)]
+            paths = sorted(p for p in paths + more if p[0] < math.inf)[: self.n_best - len(found)]
         return found
 
     def _viterbi(self, units: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -218,8 +228,9 @@ class Segmenter:
         order = sorted(range(len(raw)), key=lambda i: len(raw[i]))
         short = [i for i in order if len(raw[i]) <= SHORT]
         parts = [self._viterbi([raw[i] for i in short[k : k + TOGETHER]]) for k in range(0, len(short), TOGETHER)]
-        for i in order[len(short) :]:
+        for k, i in enumerate(order[len(short) :], len(self.names) + len(short)):
             (score, ids), *others = self.n_best_of(units[i])
+            self.others[k] = [(0.0, None), *((score - s, x) for s, x in others)]
             gap = score - others[0][0] if others else np.inf
             parts.append((np.array(ids, np.int32), np.array([len(ids)]), np.array([score]), np.array([gap])))
         for i in order:
@@ -294,6 +305,8 @@ def encode_pieces(docs: DataFrame, model: bytes, n_best: int = N_BEST) -> DataFr
     """Adds ``score``, ``pieces`` and ``others`` (the next best segmentations), replacing columns of these names.
 
     An empty text is encoded as its leading space; a null text has nulls.
+    Repeated rows are encoded each; of segmentations that score the same, any
+    may come first.
     """
     prepare_workers(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)  # one model file, of fixed size
@@ -304,9 +317,7 @@ def encode_pieces(docs: DataFrame, model: bytes, n_best: int = N_BEST) -> DataFr
         rows = [next(encoded) if isinstance(t, str) else (None, None, None) for t in column]
         return pd.DataFrame(rows, columns=["score", "pieces", "others"])
 
-    kept = other_columns(docs, "score", "pieces", "others")
-    found = docs.select(*kept, encode(F.col("text")).alias("__found"))
-    return found.select(*kept, "__found.score", "__found.pieces", "__found.others")
+    return add_fields(docs, encode(F.col("text")), "score", "pieces", "others")
 
 
 def decode_pieces(encoded: DataFrame, model: bytes) -> DataFrame:
