@@ -73,20 +73,41 @@ def _frequent_shingles(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return shingle[order], order
 
 
+def _near_enough(shared: Column, x_left: Column, y_left: Column, x_size: Column, y_size: Column, percent: int) -> Column:
+    """Whether two documents can be similar that share ``shared`` of the shingles in their heads.
+
+    Shingles stand in the same order everywhere.  The head that ends first in
+    that order has met all that the other shares up to there, so what else they
+    share lies in what that document has left after its head.
+    """
+    return (shared + F.greatest(x_left, y_left)) * (100 + percent) >= (x_size + y_size) * percent
+
+
 def _possible(x: str, y: str, percent: int) -> Column:
     """Whether two documents can be similar if the shingle at hand is the first they share, by size and place."""
     left = F.least(F.expr(f"{x}.n - {x}.place"), F.expr(f"{y}.n - {y}.place"))
     return left * (100 + percent) >= (F.col(f"{x}.n") + F.col(f"{y}.n")) * percent
 
 
+def _packed(shingles: np.ndarray) -> bytes:
+    """The upper 48 bits of each shingle, which still tell those of two documents apart."""
+    return (shingles >> np.uint64(16)).view(np.uint16).reshape(-1, 4)[:, :3].tobytes()
+
+
+def _numbers(packed: bytes) -> np.ndarray:
+    """The numbers behind _packed, in the same order."""
+    parts = np.frombuffer(packed, np.uint16).reshape(-1, 3).astype(np.uint64)
+    return parts[:, 0] | parts[:, 1] << np.uint64(16) | parts[:, 2] << np.uint64(32)
+
+
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Those of ``pairs`` (a, b) whose sets are similar enough, counted exactly."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = np.zeros(len(batch), bool)
-            for i in range(len(batch)):  # reads the sets where they lie, without a copy
-                x, y = (np.frombuffer(batch.column(c)[i].as_buffer(), np.uint64) for c in ("x", "y"))
+            for i in range(len(batch)):
+                x, y = (_numbers(batch.column(c)[i].as_buffer()) for c in ("x", "y"))
                 at = np.minimum(np.searchsorted(y, x), len(y) - 1)
                 both = int((y[at] == x).sum())
                 keep[i] = 100 * both >= percent * (len(x) + len(y) - both)
@@ -130,17 +151,21 @@ def link_documents(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     sets = rows.where("key IS NOT NULL").groupBy("key").agg(
         F.min("doc_id").alias("id"), F.min("row").alias("row"), F.first("n").alias("n"), F.first("head").alias("head")
     )
-    columns = sets.select("key", "row", "n", F.posexplode("head").alias("place", "shingle"))
+    keys = stage.put("keys", sets.select("key", "id", "row"))
+    size = F.size("head").alias("head")
+    columns = sets.select("key", F.col("n").cast("int"), size, F.posexplode("head").alias("place", "shingle"))
     column = Window.partitionBy("shingle").orderBy("key")
     columns = columns.withColumns({"before": F.lag("key").over(column), "after": F.lead("key").over(column)})
     columns = columns.where("before IS NOT NULL OR after IS NOT NULL").drop("before", "after")
-    columns = columns.withColumn("shared", F.count("*").over(Window.partitionBy("key")))
+    columns = columns.withColumn("shared", F.count("*").over(Window.partitionBy("key")).cast("int"))
     columns = stage.put("columns", columns)
+    numbered = stage.put("numbered", rows.select("doc_id", "key", "n"))
+    stage.drop("rows")
 
     def shingles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = [s for s in shingle_sets(_texts(batch["text"])) if len(s)]
-            yield pd.DataFrame({"key": [_key(s) for s in found], "shingles": [s.tobytes() for s in found]})
+            yield pd.DataFrame({"key": [_key(s) for s in found], "shingles": [_packed(s) for s in found]})
 
     # In each column the document that shares most columns is the hub, as the original of many variants does;
     # every document is compared with the hub that it has most columns in common with.
@@ -153,8 +178,8 @@ def link_documents(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
 
     def whole(pairs: DataFrame, name: str) -> DataFrame:
         """All shingles of the documents in ``pairs``, from one copy of each text."""
-        keys = pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct()
-        wanted = columns.select("key", "row").distinct().join(keys, "key", "left_semi").select("row")
+        paired = pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct()
+        wanted = keys.join(paired, "key", "left_semi").select("row")
         texts = docs.select("row", "text").join(wanted, "row", "left_semi").dropDuplicates(["row"])
         return stage.put(name, texts.select("text").mapInPandas(shingles, "key long, shingles binary"))
 
@@ -162,7 +187,8 @@ def link_documents(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     stage.drop("hub-sets")
     groups = components(links, stage, "hub-links").withColumnRenamed("id", "key")
     member = columns.join(groups, "key", "left").withColumn("group", F.coalesce("component_id", "key"))
-    member = stage.put("members", member.drop("component_id"))
+    member = stage.put("members", member.drop("component_id", "shared"))
+    stage.drop("columns")
     apart = member.groupBy("shingle").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low <> high")
     member = member.join(apart.select("shingle"), "shingle", "left_semi")
     x, y = member.alias("x"), member.alias("y")
@@ -171,19 +197,27 @@ def link_documents(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
         (F.col("x.shingle") == F.col("y.shingle"))
         & (F.col("x.key") < F.col("y.key"))
         & (F.col("x.group") != F.col("y.group"))
-        & _possible("x", "y", percent),
+        & (F.least("x.n", "y.n") * 100 >= F.greatest("x.n", "y.n") * percent),
+    )
+    first = _possible("x", "y", percent).alias("possible")  # at the first shingle they share, the one with the least places
+    across = across.groupBy(F.col("x.key").alias("a"), F.col("y.key").alias("b")).agg(
+        F.count("*").alias("both"),
+        F.min(F.struct("x.place", first))["possible"].alias("possible"),
+        *[F.first(f"{side}.{name}").alias(f"{side}_{name}") for side in "xy" for name in ("n", "head")],
     )
-    across = across.select(F.col("x.key").alias("a"), F.col("y.key").alias("b")).distinct()
+    left = [F.col(f"{side}_n") - F.col(f"{side}_head") for side in "xy"]
+    enough = _near_enough(F.col("both"), *left, F.col("x_n"), F.col("y_n"), percent)
+    across = across.where(F.col("possible") & enough).select("a", "b")
     across = stage.put("across", across.join(hubs, ["a", "b"], "left_anti"))
     links = links.union(stage.put("near-others", _similar(across, whole(across, "other-sets"), percent)))
     groups = components(links, stage, "all")
 
-    groups = sets.select("key", "id").join(groups.withColumnRenamed("id", "key"), "key", "left")
+    groups = keys.select("key", "id").join(groups.withColumnRenamed("id", "key"), "key", "left")
     groups = stage.put("groups", groups.select("key", "id", F.coalesce("component_id", "key").alias("group")))
     least = groups.groupBy("group").agg(F.min("id").alias("component_id"))
     groups = stage.put("result", groups.join(least, "group").select("key", "component_id"))
-    stage.drop("columns", "other-sets", "members")
-    return rows.select("doc_id", "key", "n").join(groups, "key", "left").select(
+    stage.drop("other-sets", "members")
+    return numbered.join(groups, "key", "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")
     )
 
