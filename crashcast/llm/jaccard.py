@@ -29,6 +29,8 @@ from crashcast.sources.tables import read_table
 PERCENT = 75
 #: A shingle is frequent if it makes up more than 1 / FREQUENT of all, so there are fewer than that.
 FREQUENT = 2_000_000
+#: More documents than this with one shingle in their heads are a crowd.
+CROWD = 8
 
 
 def _texts(column: pd.Series) -> list[str | None]:
@@ -74,7 +76,7 @@ def _frequent_shingles(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _near_enough(shared: Column, x_left: Column, y_left: Column, x_size: Column, y_size: Column, percent: int) -> Column:
-    """Whether two documents can be similar that share ``shared`` of the shingles in their heads.
+    """Whether two documents can be similar that share at most ``shared`` of the shingles in their heads.
 
     Shingles stand in the same order everywhere.  The head that ends first in
     that order has met all that the other shares up to there, so what else they
@@ -189,25 +191,30 @@ def link_documents(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     member = columns.join(groups, "key", "left").withColumn("group", F.coalesce("component_id", "key"))
     member = stage.put("members", member.drop("component_id", "shared"))
     stage.drop("columns")
-    apart = member.groupBy("shingle").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low <> high")
-    member = member.join(apart.select("shingle"), "shingle", "left_semi")
+    apart = member.groupBy("shingle").agg(
+        F.min("group").alias("low"), F.max("group").alias("high"), (F.count("*") > CROWD).alias("crowded")
+    )
+    member = member.join(apart.where("low <> high").select("shingle", "crowded"), "shingle")
+    crowded = F.count_if("crowded").over(Window.partitionBy("key")).cast("int")
+    member = stage.put("crossing", member.withColumns({"in_crowds": crowded, "rest": F.col("n") - F.col("head")}))
+    stage.drop("members")
     x, y = member.alias("x"), member.alias("y")
+    sides = [F.col(f"{side}.{name}") for name in ("rest", "n") for side in "xy"]
+    # Documents that share a passage with many others are paired there only if crowds alone could make them similar;
+    # all other similar pairs also share some shingle that few have, and meet there.
     across = x.join(
         y,
         (F.col("x.shingle") == F.col("y.shingle"))
         & (F.col("x.key") < F.col("y.key"))
         & (F.col("x.group") != F.col("y.group"))
-        & (F.least("x.n", "y.n") * 100 >= F.greatest("x.n", "y.n") * percent),
+        & (F.least("x.n", "y.n") * 100 >= F.greatest("x.n", "y.n") * percent)
+        & (~F.col("x.crowded") | _near_enough(F.least("x.in_crowds", "y.in_crowds"), *sides, percent)),
     )
-    first = _possible("x", "y", percent).alias("possible")  # at the first shingle they share, the one with the least places
+    both = F.count_if(~F.col("x.crowded")) + F.first(F.least("x.in_crowds", "y.in_crowds"))
     across = across.groupBy(F.col("x.key").alias("a"), F.col("y.key").alias("b")).agg(
-        F.count("*").alias("both"),
-        F.min(F.struct("x.place", first))["possible"].alias("possible"),
-        *[F.first(f"{side}.{name}").alias(f"{side}_{name}") for side in "xy" for name in ("n", "head")],
+        both.alias("both"), *[F.first(side).alias(f"side_{i}") for i, side in enumerate(sides)]
     )
-    left = [F.col(f"{side}_n") - F.col(f"{side}_head") for side in "xy"]
-    enough = _near_enough(F.col("both"), *left, F.col("x_n"), F.col("y_n"), percent)
-    across = across.where(F.col("possible") & enough).select("a", "b")
+    across = across.where(_near_enough(F.col("both"), *[F.col(f"side_{i}") for i in range(4)], percent)).select("a", "b")
     across = stage.put("across", across.join(hubs, ["a", "b"], "left_anti"))
     links = links.union(stage.put("near-others", _similar(across, whole(across, "other-sets"), percent)))
     groups = components(links, stage, "all")
@@ -216,7 +223,7 @@ def link_documents(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     groups = stage.put("groups", groups.select("key", "id", F.coalesce("component_id", "key").alias("group")))
     least = groups.groupBy("group").agg(F.min("id").alias("component_id"))
     groups = stage.put("result", groups.join(least, "group").select("key", "component_id"))
-    stage.drop("other-sets", "members")
+    stage.drop("other-sets", "crossing")
     return numbered.join(groups, "key", "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")
     )
