@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashcast.llm import word_cache
+from crashcast.llm import hashing, word_cache
 from crashcast.llm.packed_ids import read_vocabulary
 from crashcast.llm.pieces import read_model
 from crashcast.llm.staging import Staging, forget_models, one_per_worker, prepare_workers
@@ -31,6 +31,8 @@ from crashcast.sources.tables import read_table
 FREQUENT = 500_000
 #: A pair of ids (a, b) is written as one number, a * PAIR + b.
 PAIR = 1 << 32
+#: Parts of texts that each of a worker's two encoders remembers.
+REMEMBERED = 400_000
 #: Aligned documents that are linked at a time.
 ROWS = 200
 #: Distinct pairs that a task holds before it hands them on.
@@ -41,7 +43,10 @@ ALIGNED = "doc_id long, a array<int>, b array<int>, a_sizes array<int>, b_sizes
 
 @one_per_worker
 def _encoders(vocabulary: bytes, model: bytes) -> tuple[word_cache.ByteLevelEncoder, word_cache.PieceEncoder]:
-    return word_cache.ByteLevelEncoder(vocabulary, plain_specials=True), word_cache.PieceEncoder(model)
+    both = word_cache.ByteLevelEncoder(vocabulary, plain_specials=True), word_cache.PieceEncoder(model)
+    for encoder in both:
+        encoder.remembered = REMEMBERED
+    return both
 
 
 def _whole(encoder: word_cache.WordCache, ids: np.ndarray, size: np.ndarray, texts: list[bytes]) -> np.ndarray:
@@ -87,7 +92,7 @@ def align_tokens(docs: DataFrame, vocabulary: bytes, model: bytes) -> DataFrame:
         encoders = _encoders(*shared.value)
         for batch in batches:
             texts = [b" " + t.encode("utf-8", "surrogatepass") if t else b"" for t in batch.column("text").to_pylist()]
-            for i, j in word_cache.passes(texts):
+            for i, j in hashing.passes(texts):
                 some, found, whole = texts[i:j], [], np.ones(j - i, bool)
                 for encoder in encoders:
                     ids, size = encoder.encode(some)

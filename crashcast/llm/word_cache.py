@@ -47,7 +47,7 @@ class WordCache:
     """Encodes texts with ``encode``, which gets distinct parts and returns all their ids and how many each has."""
 
     def __init__(self, cuts: Callable[[np.ndarray], np.ndarray], encode: Encode):
-        self.cuts, self.encode_parts = cuts, encode
+        self.cuts, self.encode_parts, self.remembered = cuts, encode, REMEMBERED
         self.key, self.number = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         self.ids, self.first, self.size = np.zeros(0, np.int32), np.zeros(0, np.int64), np.zeros(0, np.int64)
 
@@ -75,7 +75,7 @@ class WordCache:
             number[new] = len(size) + np.arange(len(new))
             first = np.concatenate([first, len(ids) + np.cumsum(sizes) - sizes])
             ids, size = np.concatenate([ids, more]), np.concatenate([size, sizes])
-            if len(self.key) < REMEMBERED:  # frequent parts come early, so later ones can be forgotten again
+            if len(self.key) < self.remembered:  # frequent parts come early, so later ones can be forgotten again
                 order = new[np.argsort(key[new])]
                 self.number = np.insert(self.number, at[order], number[order])
                 self.key = np.insert(self.key, at[order], key[order])

@@ -52,3 +52,22 @@ def test_language_is_learnt_from_anywhere_in_a_text(spark):
     rows = [(i, "the same licence line " * 40 + "ein zwei drei vier " * 400, "de") for i in range(40)]
     samples = dict(language.learn(spark.createDataFrame(rows, "doc_id long, text string, lang string")))
     assert samples["de"].count("drei") > samples["de"].count("licence")
+
+
+def test_similar_documents_within_a_crowd(spark):
+    # Invented texts: thirty share a passage, some of them almost all of their text, at several sizes.
+    rng = random.Random(4)
+    prose = lambda n: [f"w{rng.randrange(5000)}" for _ in range(n)]
+    passage = prose(80)
+    texts = [prose(rng.randint(0, 60)) + passage[: rng.randint(60, 80)] + prose(rng.randint(0, 12)) for _ in range(60)]
+    texts += [passage + prose(k) for k in (1, 3, 20, 25, 26)] + [texts[3][:-2]]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    sets = [{tuple(t[i : i + 5]) for i in range(len(t) - 4)} for t in texts]
+    group = list(range(len(texts)))
+    for a in range(len(texts)):
+        for b in range(a):
+            if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
+                low, high = sorted((group[a], group[b]))
+                group = [low if g == high else g for g in group]
+    assert len(set(group)) > 20 and max(map(group.count, group)) > 3
+    assert {r.doc_id: r.component_id for r in jaccard.link_documents(docs).collect()} == dict(enumerate(group))
