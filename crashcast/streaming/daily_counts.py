@@ -11,6 +11,8 @@ state is keyed by the pair, so it spreads over all shuffle partitions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -20,23 +22,36 @@ from crashcast.streaming.ingest import run_until_caught_up
 BATCH = "batch_id"
 
 
-def _changelog_writer(path: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        (
-            batch.withColumn(BATCH, F.lit(batch_id).cast("long"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BATCH)
-            .parquet(path)
-        )
-
-    return write
+def write_batch(rows: DataFrame, batch_id: int, path: str) -> None:
+    """Writes the rows of one micro-batch to a folder of their own, replacing those of an earlier try."""
+    (
+        rows.withColumn(BATCH, F.lit(batch_id).cast("long"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(BATCH)
+        .parquet(path)
+    )
 
 
 def start_daily_count(
-    rows: DataFrame, value: str, changelog: str, checkpoint: str, distinct_col: str | None = None, available_now: bool = True
+    rows: DataFrame,
+    value: str,
+    changelog: str,
+    checkpoint: str,
+    distinct_col: str | None = None,
+    available_now: bool = True,
+    after: Callable[[int], None] | None = None,
 ) -> StreamingQuery:
-    """Starts a query that counts rows (or distinct ``distinct_col``) per ``crash_date``."""
+    """Starts a query that counts rows (or distinct ``distinct_col``) per ``crash_date``.
+
+    ``after`` is called with the batch id once a batch has written the days it changed.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, batch_id, changelog)
+        if after is not None:
+            after(batch_id)
+
     dated = rows.where(F.col("crash_date").isNotNull())
     if distinct_col is not None:
         dated = dated.where(F.col(distinct_col).isNotNull()).dropDuplicates(["crash_date", distinct_col])
@@ -44,7 +59,7 @@ def start_daily_count(
     trigger = {"availableNow": True} if available_now else {"processingTime": "1 minute"}
     return (
         counts.writeStream.outputMode("update")
-        .foreachBatch(_changelog_writer(changelog))
+        .foreachBatch(write)
         .option("checkpointLocation", checkpoint)
         .trigger(**trigger)
         .start()
