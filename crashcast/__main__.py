@@ -11,11 +11,11 @@ from __future__ import annotations
 import argparse
 import sys
 
-from crashcast.plans import daily, fetch_log, hierarchy, ingest, places, quality, reports, settling, training
+from crashcast.plans import daily, fetch_log, hierarchy, ingest, places, quality, ranges, reports, settling, training
 from crashcast.session import local_session
-from crashcast.streaming import daily_counts, ingest as stream_ingest
+from crashcast.streaming import daily_counts, drift, ingest as stream_ingest
 
-MODULES = [reports, daily, quality, training, hierarchy, settling, places, ingest, fetch_log, stream_ingest, daily_counts]
+MODULES = [reports, daily, quality, training, hierarchy, settling, places, ranges, ingest, fetch_log, stream_ingest, daily_counts, drift]
 
 
 def jobs() -> dict:

@@ -423,13 +423,14 @@ def upsert_feed(
 
 
 def merge_changed_days(
-    spark: SparkSession, pages: DataFrame, dataset: str, target: str, quarantine: str | None = None
+    spark: SparkSession, pages: DataFrame, dataset: str, target: str, quarantine: str | None = None, before_write=None
 ) -> DataFrame:
     """Merges the latest feed versions into the stored table, writing only the days whose rows change.
 
     Returns one row per changed day: its rows before and after, and the distinct
     rows that it gained and lost.  Rows without a date are a day of their own.
-    Running it again over the same feed changes and reports nothing.
+    Running it again over the same feed changes and reports nothing.  ``before_write``
+    is called with these rows before the stored table is touched.
     """
     schema = schemas.DATASET_SCHEMAS[dataset]
     fed = stage_table(spark, latest_versions(_parsed_feed(spark, pages, dataset, quarantine), dataset), f"{dataset}-fed")
@@ -453,7 +454,10 @@ def merge_changed_days(
     # A stored row whose record moved to another day is dropped by its key, so the key list stays whole.
     kept = of_changed_days(stored).join(fed.select(schemas.DATASET_KEYS[dataset]), schemas.DATASET_KEYS[dataset], "left_anti")
     merged = of_changed_days(fed).unionByName(kept.select(*schema.names).distinct())
-    overwrite_days(stage_table(spark, merged, f"{dataset}-changed-days"), target)
+    merged = stage_table(spark, merged, f"{dataset}-changed-days")
+    if before_write is not None:
+        before_write(changes)
+    overwrite_days(merged, target)
     clear_days(spark, target, schema, [r[0] for r in changes.where("rows_after = 0").select("crash_date").collect()])
     return changes
 

@@ -88,12 +88,10 @@ def actual_vs_forecast(
     )
 
 
-def crash_points(crashes: DataFrame, person: DataFrame, day: dt.date | str) -> DataFrame:
-    """One day's located collisions with their head count that day and a severity label."""
-    d = as_date(day)
-    located = with_location(on_day(crashes, d))
-    heads = people_per_crash_day(on_day(person, d))
-    return located.join(heads, ["collision_id", "crash_date"], "left").select(
+def located_points(crashes: DataFrame, person: DataFrame) -> DataFrame:
+    """Located collisions of every day with their head count that day and a severity label."""
+    return with_location(crashes).join(people_per_crash_day(person), ["collision_id", "crash_date"], "left").select(
+        "crash_date",
         "collision_id",
         "crash_time",
         "latitude",
@@ -105,6 +103,12 @@ def crash_points(crashes: DataFrame, person: DataFrame, day: dt.date | str) -> D
     )
 
 
+def crash_points(crashes: DataFrame, person: DataFrame, day: dt.date | str) -> DataFrame:
+    """One day's located collisions with their head count that day and a severity label."""
+    d = as_date(day)
+    return located_points(on_day(crashes, d), on_day(person, d)).drop("crash_date")
+
+
 def crash_people_counts(crashes: DataFrame, person: DataFrame) -> DataFrame:
     """Every collision row with the head count of its own collision and day."""
     heads = people_per_crash_day(person)

@@ -70,6 +70,12 @@ LOAD_REPORT = _struct(
     "request_day DATE, loaded BOOLEAN, rows_valid BIGINT, rows_rejected BIGINT, http_status INT"
 )
 
+# Daily figures of the dashboard; the stored table adds the month.
+DASHBOARD_DAILY = _struct(
+    "crash_date DATE, crashes BIGINT, people_involved BIGINT, yhat BIGINT, lower_bound DOUBLE, "
+    "upper_bound DOUBLE, delta BIGINT"
+)
+
 # Model rows, one per series; the series key columns come first.
 MODEL_FIELDS = _struct(
     "status STRING, n BIGINT, start DATE, span_days INT, y_scale DOUBLE, k DOUBLE, m DOUBLE, "
