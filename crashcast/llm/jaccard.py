@@ -31,6 +31,10 @@ PERCENT = 75
 FREQUENT = 2_000_000
 #: More documents than this with one shingle in their heads are a crowd.
 CROWD = 8
+#: 64-bit numbers in the outline of a set.
+OUTLINE = 16
+#: Crowds that a document remembers, so that two documents which share many in a row are paired only once.
+REMEMBERED = 8
 
 
 def _texts(column: pd.Series) -> list[str | None]:
@@ -91,6 +95,21 @@ def _possible(x: str, y: str, percent: int) -> Column:
     return left * (100 + percent) >= (F.col(f"{x}.n") + F.col(f"{y}.n")) * percent
 
 
+def _outline(shingles: np.ndarray) -> np.ndarray:
+    """Whether an odd number of a set's shingles falls into each of 64 * OUTLINE equal ranges, as bits.
+
+    A shingle that only one of two sets has turns one bit, so outlines differ in no more bits than sets in shingles.
+    """
+    odd = np.bincount((shingles >> np.uint64(32)) * np.uint64(64 * OUTLINE) >> np.uint64(32), minlength=64 * OUTLINE) & 1
+    return np.packbits(odd.astype(bool)).view(np.int64)
+
+
+def _like_outlines(percent: int) -> Column:
+    """Whether the outlines of documents x and y leave room for so many shared shingles that the two are similar."""
+    apart = sum(F.bit_count(F.col("x.outline")[i].bitwiseXOR(F.col("y.outline")[i])) for i in range(OUTLINE))
+    return apart * (100 + percent) <= (F.col("x.n") + F.col("y.n")) * (100 - percent)
+
+
 def _packed(shingles: np.ndarray) -> bytes:
     """The upper 48 bits of each shingle, which still tell those of two documents apart."""
     return (shingles >> np.uint64(16)).view(np.uint16).reshape(-1, 4)[:, :3].tobytes()
@@ -102,6 +121,38 @@ def _numbers(packed: bytes) -> np.ndarray:
     return parts[:, 0] | parts[:, 1] << np.uint64(16) | parts[:, 2] << np.uint64(32)
 
 
+def _pairs_across(member: DataFrame, keys: DataFrame, percent: int) -> DataFrame:
+    """Documents (a, b) of different groups that share a shingle in their heads, and what bounds their similarity.
+
+    A pair comes once for each shingle that few documents have, and about once for all that many have.
+    """
+    sides = [F.col(f"{side}.{name}") for name in ("rest", "n") for side in "xy"]
+
+    def paired(member: DataFrame, possible: Column) -> DataFrame:
+        """Documents of different groups that share a shingle at hand, where sizes and ``possible`` allow similarity."""
+        pairs = member.alias("x").join(
+            member.alias("y"),
+            (F.col("x.shingle") == F.col("y.shingle"))
+            & (F.col("x.key") < F.col("y.key"))
+            & (F.col("x.group") != F.col("y.group"))
+            & (F.least("x.n", "y.n") * 100 >= F.greatest("x.n", "y.n") * percent)
+            & possible,
+        )
+        in_crowds = F.least("x.in_crowds", "y.in_crowds").alias("in_crowds")
+        ends = F.col("x.key").alias("a"), F.col("y.key").alias("b")
+        return pairs.select(*ends, "x.crowded", in_crowds, *[side.alias(f"side_{i}") for i, side in enumerate(sides)])
+
+    # Documents that share a passage with many others are paired there only if crowds alone could make them similar,
+    # and their outlines too; all other similar pairs also share some shingle that few have, and meet there.
+    # At the first crowd that two documents share, all others that they share are still to come; only there must they meet.
+    last = Window.partitionBy("key").orderBy("place").rowsBetween(-REMEMBERED, -1)
+    crowd = member.where("crowded").withColumn("met", F.collect_list("shingle").over(last))
+    crowd = crowd.join(keys.select("key", "outline"), "key")
+    room = {name: _near_enough(F.least(f"x.{name}", f"y.{name}"), *sides, percent) for name in ("crossing", "crowds_left")}
+    few = paired(member.where("NOT crowded"), room["crossing"])
+    return few.union(paired(crowd, room["crowds_left"] & _like_outlines(percent) & ~F.arrays_overlap("x.met", "y.met")))
+
+
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Those of ``pairs`` (a, b) whose sets are similar enough, counted exactly."""
 
@@ -137,23 +188,26 @@ def link_documents(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     def head(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known, rank = frequent.value
         for batch in batches:
-            keys, sizes, heads = [], [], []
+            keys, sizes, heads, outlines = [], [], [], []
             for s in shingle_sets(_texts(batch["text"])):
                 keys.append(_key(s) if len(s) else None)
                 sizes.append(len(s))
+                outlines.append(_outline(s))
                 if len(known) and len(s):
                     at = np.minimum(np.searchsorted(known, s), len(known) - 1)
                     common = known[at] == s
                     s = np.concatenate([s[~common], s[common][np.argsort(rank[at[common]])]])
                 # Similar sets share at least percent % of the larger, so one shingle outside its last ones.
                 heads.append(s[: len(s) - -(-percent * len(s) // 100) + 1].view(np.int64))
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "row": batch["row"], "key": pd.array(keys, "Int64"), "n": sizes, "head": heads})
+            found = {"key": pd.array(keys, "Int64"), "n": sizes, "head": heads, "outline": outlines}
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "row": batch["row"], **found})
 
-    rows = stage.put("rows", docs.mapInPandas(head, "doc_id long, row long, key long, n long, head array<long>"))
+    schema = "doc_id long, row long, key long, n long, head array<long>, outline array<long>"
+    rows = stage.put("rows", docs.mapInPandas(head, schema))
     sets = rows.where("key IS NOT NULL").groupBy("key").agg(
-        F.min("doc_id").alias("id"), F.min("row").alias("row"), F.first("n").alias("n"), F.first("head").alias("head")
+        F.min("doc_id").alias("id"), F.min("row").alias("row"), *[F.first(c).alias(c) for c in ("n", "head", "outline")]
     )
-    keys = stage.put("keys", sets.select("key", "id", "row"))
+    keys = stage.put("keys", sets.select("key", "id", "row", "outline"))
     size = F.size("head").alias("head")
     columns = sets.select("key", F.col("n").cast("int"), size, F.posexplode("head").alias("place", "shingle"))
     column = Window.partitionBy("shingle").orderBy("key")
@@ -195,25 +249,17 @@ def link_documents(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
         F.min("group").alias("low"), F.max("group").alias("high"), (F.count("*") > CROWD).alias("crowded")
     )
     member = member.join(apart.where("low <> high").select("shingle", "crowded"), "shingle")
-    crowded = F.count_if("crowded").over(Window.partitionBy("key")).cast("int")
-    member = stage.put("crossing", member.withColumns({"in_crowds": crowded, "rest": F.col("n") - F.col("head")}))
+    counts = {
+        "crossing": F.count("*").over(Window.partitionBy("key")),
+        "in_crowds": F.count_if("crowded").over(Window.partitionBy("key")),
+        "crowds_left": F.count_if("crowded").over(Window.partitionBy("key").orderBy(F.desc("place"))),
+    }
+    member = member.withColumns({name: n.cast("int") for name, n in counts.items()})
+    member = stage.put("crossing", member.withColumn("rest", F.col("n") - F.col("head")).drop("head"))
     stage.drop("members")
-    x, y = member.alias("x"), member.alias("y")
-    sides = [F.col(f"{side}.{name}") for name in ("rest", "n") for side in "xy"]
-    # Documents that share a passage with many others are paired there only if crowds alone could make them similar;
-    # all other similar pairs also share some shingle that few have, and meet there.
-    across = x.join(
-        y,
-        (F.col("x.shingle") == F.col("y.shingle"))
-        & (F.col("x.key") < F.col("y.key"))
-        & (F.col("x.group") != F.col("y.group"))
-        & (F.least("x.n", "y.n") * 100 >= F.greatest("x.n", "y.n") * percent)
-        & (~F.col("x.crowded") | _near_enough(F.least("x.in_crowds", "y.in_crowds"), *sides, percent)),
-    )
-    both = F.count_if(~F.col("x.crowded")) + F.first(F.least("x.in_crowds", "y.in_crowds"))
-    across = across.groupBy(F.col("x.key").alias("a"), F.col("y.key").alias("b")).agg(
-        both.alias("both"), *[F.first(side).alias(f"side_{i}") for i, side in enumerate(sides)]
-    )
+    across = _pairs_across(member, keys, percent)
+    both = F.count_if(~F.col("crowded")) + F.first("in_crowds")
+    across = across.groupBy("a", "b").agg(both.alias("both"), *[F.first(f"side_{i}").alias(f"side_{i}") for i in range(4)])
     across = across.where(_near_enough(F.col("both"), *[F.col(f"side_{i}") for i in range(4)], percent)).select("a", "b")
     across = stage.put("across", across.join(hubs, ["a", "b"], "left_anti"))
     links = links.union(stage.put("near-others", _similar(across, whole(across, "other-sets"), percent)))
