@@ -422,6 +422,20 @@ def upsert_feed(
     return read_warehouse(spark, target, schema)
 
 
+def days_at_stake(stored: DataFrame, fed: DataFrame, dataset: str) -> DataFrame:
+    """Days that merging ``fed`` into ``stored`` can change; all others keep their rows and need no comparison.
+
+    These are the days of fed records, of their stored versions, and of
+    repeated rows.  Repeats are looked for by a hash of each row, so whole rows
+    are not moved; rows that only share a hash add a day that turns out unchanged.
+    """
+    key = schemas.DATASET_KEYS[dataset]
+    hashed = stored.select(key, "crash_date", F.xxhash64(*stored.columns).alias("_hash"))
+    hashed = hashed.join(fed.select(key, F.lit(True).alias("_fed")), key, "left")
+    alike = hashed.groupBy("crash_date", "_hash").agg(F.count("*").alias("_n"), F.max("_fed").alias("_fed"))
+    return fed.select("crash_date").union(alike.where("_n > 1 OR _fed").select("crash_date")).distinct()
+
+
 def merge_changed_days(
     spark: SparkSession, pages: DataFrame, dataset: str, target: str, quarantine: str | None = None, before_write=None
 ) -> DataFrame:
@@ -435,9 +449,18 @@ def merge_changed_days(
     schema = schemas.DATASET_SCHEMAS[dataset]
     fed = stage_table(spark, latest_versions(_parsed_feed(spark, pages, dataset, quarantine), dataset), f"{dataset}-fed")
     stored = read_warehouse(spark, target, schema)
-    before = stored.withColumns({"_before": F.lit(1), "_after": F.lit(0)})
-    after = put_in_place(stored, fed, dataset).withColumns({"_before": F.lit(0), "_after": F.lit(1)})
-    copies = before.unionByName(after).groupBy(*schema.names).agg(F.sum("_before").alias("_b"), F.sum("_after").alias("_a"))
+    at_stake = stage_table(spark, days_at_stake(stored, fed, dataset), f"{dataset}-days-at-stake")
+
+    def of_days(rows: DataFrame, days: DataFrame) -> DataFrame:
+        days = days.select(F.col("crash_date").alias("_day"))
+        return rows.join(days, F.col("crash_date").eqNullSafe(F.col("_day")), "left_semi")
+
+    # Of equal stored rows one stays, unless the feed replaces their record.
+    replaced = fed.select(schemas.DATASET_KEYS[dataset], F.lit(0).alias("_after"))
+    before = of_days(stored, at_stake).join(replaced, schemas.DATASET_KEYS[dataset], "left")
+    before = before.select(*schema.names, F.lit(1).alias("_before"), F.coalesce("_after", F.lit(1)).alias("_after"))
+    after = fed.withColumns({"_before": F.lit(0), "_after": F.lit(1)})
+    copies = before.unionByName(after).groupBy(*schema.names).agg(F.sum("_before").alias("_b"), F.max("_after").alias("_a"))
     changes = copies.groupBy("crash_date").agg(
         F.sum("_b").alias("rows_before"),
         F.sum("_a").alias("rows_after"),
@@ -447,13 +470,9 @@ def merge_changed_days(
     )
     changes = stage_table(spark, changes.where("_changed").drop("_changed"), f"{dataset}-changes")
 
-    def of_changed_days(rows: DataFrame) -> DataFrame:
-        days = changes.select(F.col("crash_date").alias("_day"))
-        return rows.join(days, F.col("crash_date").eqNullSafe(F.col("_day")), "left_semi")
-
     # A stored row whose record moved to another day is dropped by its key, so the key list stays whole.
-    kept = of_changed_days(stored).join(fed.select(schemas.DATASET_KEYS[dataset]), schemas.DATASET_KEYS[dataset], "left_anti")
-    merged = of_changed_days(fed).unionByName(kept.select(*schema.names).distinct())
+    kept = of_days(stored, changes).join(fed.select(schemas.DATASET_KEYS[dataset]), schemas.DATASET_KEYS[dataset], "left_anti")
+    merged = of_days(fed, changes).unionByName(kept.select(*schema.names).distinct())
     merged = stage_table(spark, merged, f"{dataset}-changed-days")
     if before_write is not None:
         before_write(changes)

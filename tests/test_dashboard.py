@@ -6,7 +6,7 @@ import json
 import pytest
 
 from crashcast import schemas
-from crashcast.plans import dashboard, reports
+from crashcast.plans import dashboard, ingest, reports
 from crashcast.sources.warehouse import read_warehouse, write_new_table
 
 DAY = dt.date(2024, 1, 30)
@@ -54,3 +54,22 @@ def test_refresh_resumes_and_settles(spark, scratch, monkeypatch):
         assert run(feed) == wanted
     later = table(spark, schemas.PREDICTIONS, {"cutoff": NEXT, "ds": DAY, "yhat": 4.0, "yhat_lower": 3.0, "yhat_upper": 5.0})
     assert run(feed, later) == [(DAY, 3, 2, 4, 3.0, 5.0, -1)]
+
+
+def test_merge_compares_only_days_that_can_change(spark, scratch):
+    # Made-up rows: day 1 is left alone, 2 has a repeated row, the feed moves collision 4 from day 3 to day 4; one row has no date.
+    day = lambda n: dt.date(2024, 1, n)
+    rows = [(1, day(1)), (None, day(1)), (2, day(2)), (2, day(2)), (3, day(2)), (4, day(3)), (5, day(3)), (6, None), (6, None)]
+    stored = table(spark, schemas.CRASHES, *[{"collision_id": i, "crash_date": d} for i, d in rows])
+    fed = table(spark, schemas.CRASHES, {"collision_id": 4, "crash_date": day(4)})
+    at_stake = {r[0] for r in ingest.days_at_stake(stored, fed, "crashes").collect()}
+    assert at_stake == {day(2), day(3), day(4), None}
+    write_new_table(stored, f"{scratch}/crashes")
+    moved = {"collision_id": "4", "crash_date": "2024-01-04T00:00:00.000"}
+    feed = spark.createDataFrame([page("crashes", day(4), moved)], schemas.FEED_PAGES)
+    merge = lambda: {tuple(r) for r in ingest.merge_changed_days(spark, feed, "crashes", f"{scratch}/crashes").collect()}
+    assert merge() == {(day(2), 3, 2, 0, 0), (day(3), 2, 1, 0, 1), (day(4), 0, 1, 1, 0), (None, 2, 1, 0, 0)}
+    left = read_warehouse(spark, f"{scratch}/crashes", schemas.CRASHES).select("collision_id", "crash_date").collect()
+    assert len(left) == 7
+    assert set(left) == ({*rows} - {(4, day(3))}) | {(4, day(4))}
+    assert merge() == set()
