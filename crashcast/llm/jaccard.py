@@ -11,7 +11,7 @@ exactly.  No link is lost and no group is spelt out in pairs.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -204,19 +204,22 @@ def link_documents(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
 
     schema = "doc_id long, row long, key long, n long, head array<long>, outline array<long>"
     rows = stage.put("rows", docs.mapInPandas(head, schema))
-    sets = rows.where("key IS NOT NULL").groupBy("key").agg(
-        F.min("doc_id").alias("id"), F.min("row").alias("row"), *[F.first(c).alias(c) for c in ("n", "head", "outline")]
-    )
+    numbered = stage.put("numbered", rows.select("doc_id", "key", "n"))
+    firsts = F.min("doc_id").alias("id"), F.min("row").alias("row"), *[F.first(c).alias(c) for c in ("n", "head", "outline")]
+    sets = stage.put_in_turns("sets", lambda now: rows.where("key IS NOT NULL").where(now("key")).groupBy("key").agg(*firsts))
+    stage.drop("rows")
     keys = stage.put("keys", sets.select("key", "id", "row", "outline"))
     size = F.size("head").alias("head")
-    columns = sets.select("key", F.col("n").cast("int"), size, F.posexplode("head").alias("place", "shingle"))
     column = Window.partitionBy("shingle").orderBy("key")
-    columns = columns.withColumns({"before": F.lag("key").over(column), "after": F.lead("key").over(column)})
-    columns = columns.where("before IS NOT NULL OR after IS NOT NULL").drop("before", "after")
-    columns = columns.withColumn("shared", F.count("*").over(Window.partitionBy("key")).cast("int"))
-    columns = stage.put("columns", columns)
-    numbered = stage.put("numbered", rows.select("doc_id", "key", "n"))
-    stage.drop("rows")
+
+    def shared_columns(now: Callable[[str], Column]) -> DataFrame:
+        """Places of documents in columns that more than one of them stands in."""
+        found = sets.select("key", F.col("n").cast("int"), size, F.posexplode("head").alias("place", "shingle"))
+        found = found.where(now("shingle")).withColumns({"before": F.lag("key").over(column), "after": F.lead("key").over(column)})
+        return found.where("before IS NOT NULL OR after IS NOT NULL").drop("before", "after")
+
+    columns = stage.put_in_turns("columns", shared_columns)
+    stage.drop("sets")
 
     def shingles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -226,7 +229,8 @@ def link_documents(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     # In each column the document that shares most columns is the hub, as the original of many variants does;
     # every document is compared with the hub that it has most columns in common with.
     column = Window.partitionBy("shingle").orderBy(F.desc("shared"), "key")
-    hubs = columns.withColumn("hub", F.first(F.struct("key", "n", "place")).over(column)).alias("own")
+    hubs = columns.withColumn("shared", F.count("*").over(Window.partitionBy("key")).cast("int"))
+    hubs = hubs.withColumn("hub", F.first(F.struct("key", "n", "place")).over(column)).alias("own")
     hubs = hubs.where("hub.key <> own.key").where(_possible("hub", "own", percent))
     hubs = hubs.groupBy("own.key", F.col("hub.key").alias("hub")).count()
     hubs = hubs.groupBy("key").agg(F.max(F.struct("count", "hub"))["hub"].alias("hub"))
@@ -235,15 +239,21 @@ def link_documents(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     def whole(pairs: DataFrame, name: str) -> DataFrame:
         """All shingles of the documents in ``pairs``, from one copy of each text."""
         paired = pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct()
-        wanted = keys.join(paired, "key", "left_semi").select("row")
-        texts = docs.select("row", "text").join(wanted, "row", "left_semi").dropDuplicates(["row"])
-        return stage.put(name, texts.select("text").mapInPandas(shingles, "key long, shingles binary"))
+        wanted = stage.put(f"{name}-rows", keys.join(paired, "key", "left_semi").select("row"))
+
+        def sets_of(now: Callable[[str], Column]) -> DataFrame:
+            texts = docs.select("row", "text").where(now("row")).join(wanted.where(now("row")), "row", "left_semi")
+            return texts.dropDuplicates(["row"]).select("text").mapInPandas(shingles, "key long, shingles binary")
+
+        found = stage.put_in_turns(name, sets_of)
+        stage.drop(f"{name}-rows")
+        return found
 
     links = stage.put("near-hubs", _similar(hubs, whole(hubs, "hub-sets"), percent))
     stage.drop("hub-sets")
     groups = components(links, stage, "hub-links").withColumnRenamed("id", "key")
     member = columns.join(groups, "key", "left").withColumn("group", F.coalesce("component_id", "key"))
-    member = stage.put("members", member.drop("component_id", "shared"))
+    member = stage.put("members", member.drop("component_id"))
     stage.drop("columns")
     apart = member.groupBy("shingle").agg(
         F.min("group").alias("low"), F.max("group").alias("high"), (F.count("*") > CROWD).alias("crowded")
