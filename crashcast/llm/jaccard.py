@@ -110,6 +110,12 @@ def _like_outlines(percent: int) -> Column:
     return apart * (100 + percent) <= (F.col("x.n") + F.col("y.n")) * (100 - percent)
 
 
+def _worth_counting(pairs: DataFrame, keys: DataFrame, percent: int) -> DataFrame:
+    """Those of ``pairs`` (a, b) that can be similar by their outlines, which are far smaller than their sets."""
+    found = pairs.join(keys.alias("x"), F.col("a") == F.col("x.key")).join(keys.alias("y"), F.col("b") == F.col("y.key"))
+    return found.where(_like_outlines(percent)).select("a", "b")
+
+
 def _packed(shingles: np.ndarray) -> bytes:
     """The upper 48 bits of each shingle, which still tell those of two documents apart."""
     return (shingles >> np.uint64(16)).view(np.uint16).reshape(-1, 4)[:, :3].tobytes()
@@ -128,7 +134,7 @@ def _pairs_across(member: DataFrame, keys: DataFrame, percent: int) -> DataFrame
     """
     sides = [F.col(f"{side}.{name}") for name in ("rest", "n") for side in "xy"]
 
-    def paired(member: DataFrame, possible: Column) -> DataFrame:
+    def paired(member: DataFrame, crowded: bool, possible: Column) -> DataFrame:
         """Documents of different groups that share a shingle at hand, where sizes and ``possible`` allow similarity."""
         pairs = member.alias("x").join(
             member.alias("y"),
@@ -140,7 +146,8 @@ def _pairs_across(member: DataFrame, keys: DataFrame, percent: int) -> DataFrame
         )
         in_crowds = F.least("x.in_crowds", "y.in_crowds").alias("in_crowds")
         ends = F.col("x.key").alias("a"), F.col("y.key").alias("b")
-        return pairs.select(*ends, "x.crowded", in_crowds, *[side.alias(f"side_{i}") for i, side in enumerate(sides)])
+        # Both sides need the same columns, so that they are shuffled once for both.
+        return pairs.select(*ends, F.lit(crowded).alias("crowded"), in_crowds, *[side.alias(f"side_{i}") for i, side in enumerate(sides)])
 
     # Documents that share a passage with many others are paired there only if crowds alone could make them similar,
     # and their outlines too; all other similar pairs also share some shingle that few have, and meet there.
@@ -149,8 +156,8 @@ def _pairs_across(member: DataFrame, keys: DataFrame, percent: int) -> DataFrame
     crowd = member.where("crowded").withColumn("met", F.collect_list("shingle").over(last))
     crowd = crowd.join(keys.select("key", "outline"), "key")
     room = {name: _near_enough(F.least(f"x.{name}", f"y.{name}"), *sides, percent) for name in ("crossing", "crowds_left")}
-    few = paired(member.where("NOT crowded"), room["crossing"])
-    return few.union(paired(crowd, room["crowds_left"] & _like_outlines(percent) & ~F.arrays_overlap("x.met", "y.met")))
+    few = paired(member.where("NOT crowded"), False, room["crossing"])
+    return few.union(paired(crowd, True, room["crowds_left"] & _like_outlines(percent) & ~F.arrays_overlap("x.met", "y.met")))
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -208,7 +215,7 @@ def link_documents(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     firsts = F.min("doc_id").alias("id"), F.min("row").alias("row"), *[F.first(c).alias(c) for c in ("n", "head", "outline")]
     sets = stage.put_in_turns("sets", lambda now: rows.where("key IS NOT NULL").where(now("key")).groupBy("key").agg(*firsts))
     stage.drop("rows")
-    keys = stage.put("keys", sets.select("key", "id", "row", "outline"))
+    keys = stage.put("keys", sets.select("key", "id", "row", "n", "outline"))
     size = F.size("head").alias("head")
     column = Window.partitionBy("shingle").orderBy("key")
 
@@ -249,7 +256,8 @@ def link_documents(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
         stage.drop(f"{name}-rows")
         return found
 
-    links = stage.put("near-hubs", _similar(hubs, whole(hubs, "hub-sets"), percent))
+    near = stage.put("like-hubs", _worth_counting(hubs, keys.select("key", "n", "outline"), percent))
+    links = stage.put("near-hubs", _similar(near, whole(near, "hub-sets"), percent))
     stage.drop("hub-sets")
     groups = components(links, stage, "hub-links").withColumnRenamed("id", "key")
     member = columns.join(groups, "key", "left").withColumn("group", F.coalesce("component_id", "key"))
@@ -271,7 +279,8 @@ def link_documents(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     both = F.count_if(~F.col("crowded")) + F.first("in_crowds")
     across = across.groupBy("a", "b").agg(both.alias("both"), *[F.first(f"side_{i}").alias(f"side_{i}") for i in range(4)])
     across = across.where(_near_enough(F.col("both"), *[F.col(f"side_{i}") for i in range(4)], percent)).select("a", "b")
-    across = stage.put("across", across.join(hubs, ["a", "b"], "left_anti"))
+    across = across.join(hubs, ["a", "b"], "left_anti")
+    across = stage.put("across", _worth_counting(across, keys.select("key", "n", "outline"), percent))
     links = links.union(stage.put("near-others", _similar(across, whole(across, "other-sets"), percent)))
     groups = components(links, stage, "all")
 

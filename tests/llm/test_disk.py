@@ -36,3 +36,21 @@ def test_a_table_written_in_turns_has_every_row_once(spark):
     rows = spark.range(100).selectExpr("id % 30 AS n", "id").union(spark.sql("SELECT NULL, 100L"))
     counts = stage.put_in_turns("counts", lambda now: rows.where(now("n")).groupBy("n").count())
     assert sorted(counts.collect(), key=str) == sorted(rows.groupBy("n").count().collect(), key=str)
+
+
+def test_whole_sets_are_fetched_only_for_documents_that_can_be_similar(spark, monkeypatch):
+    compared = []
+
+    def counted(pairs, sets, percent, similar=jaccard._similar):
+        compared.extend(pairs.select("a", "b").collect())
+        return similar(pairs, sets, percent)
+
+    monkeypatch.setattr(jaccard, "_similar", counted)
+    numbers = np.random.default_rng(4).integers(0, 10**6, (100, 300))
+    numbers[50:, :150] = numbers[:50, :150]
+    # Made up for the test: each text shares half with another, and every tenth has a copy with one more word.
+    texts = [" ".join(f"w{n}" for n in row) for row in numbers]
+    docs = [*enumerate(texts), *[(100 + i, texts[i] + " more") for i in range(0, 100, 10)]]
+    found = {r.doc_id: r.component_id for r in jaccard.link_documents(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
+    assert found == {i: i % 100 for i, _ in docs}
+    assert len(compared) == 10
